@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scanledger.operators import analytics, notes, quality, trace
 from scanledger.operators import reconcile as rec
 from scanledger.sources import Tables
 
@@ -67,3 +68,137 @@ def overfilled_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def hidden_lines(spark: SparkSession, root: str) -> DataFrame:
     return rec.hidden_lines(*_lines(Tables(spark, root)))
+
+
+def dispatch_notes(spark: SparkSession, root: str) -> DataFrame:
+    return notes.dispatch_notes(Tables(spark, root).note_items)
+
+
+def return_notes(spark: SparkSession, root: str) -> DataFrame:
+    return notes.return_notes(Tables(spark, root).note_items)
+
+
+def match_notes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return notes.match_notes(t.commands, t.note_items)
+
+
+def label_state(spark: SparkSession, root: str) -> DataFrame:
+    return trace.label_state(Tables(spark, root).ledger)
+
+
+def _trace_inputs(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return t.label_catalog, t.ledger, t.note_lines
+
+
+def label_history(spark: SparkSession, root: str) -> DataFrame:
+    return trace.label_history(*_trace_inputs(Tables(spark, root)))
+
+
+def last_movement(spark: SparkSession, root: str) -> DataFrame:
+    return trace.last_movement(*_trace_inputs(Tables(spark, root)))
+
+
+def label_status(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return trace.label_status(t.lookups, *_trace_inputs(t))
+
+
+def status_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return trace.status_snapshot(*_trace_inputs(Tables(spark, root)))
+
+
+def units_in_field(spark: SparkSession, root: str) -> DataFrame:
+    return trace.units_in_field(*_trace_inputs(Tables(spark, root)))
+
+
+def consignment_stock(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return trace.consignment_stock(t.ledger, t.note_items)
+
+
+def return_origins(spark: SparkSession, root: str) -> DataFrame:
+    return trace.return_origins(Tables(spark, root).ledger)
+
+
+def state_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return trace.state_conflicts(*_trace_inputs(Tables(spark, root)))
+
+
+def label_cycles(spark: SparkSession, root: str) -> DataFrame:
+    return trace.label_cycles(Tables(spark, root).ledger)
+
+
+def customer_movements(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return analytics.customer_movements(t.ledger, t.note_items)
+
+
+def daily_movements(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.daily_movements(Tables(spark, root).ledger)
+
+
+def note_loading_time(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.note_loading_time(Tables(spark, root).ledger)
+
+
+def return_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.return_rate_by_product(Tables(spark, root).ledger)
+
+
+def top_dispatched_products(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_dispatched_products(Tables(spark, root).ledger)
+
+
+def approx_units_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return analytics.approx_units_per_customer(t.ledger, t.note_items)
+
+
+def approx_daily_labels(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_daily_labels(Tables(spark, root).ledger)
+
+
+def approx_loading_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_loading_time_quantiles(Tables(spark, root).ledger)
+
+
+def migration_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.migration_backlog(Tables(spark, root).ledger)
+
+
+def repeat_dispatches(spark: SparkSession, root: str) -> DataFrame:
+    return quality.repeat_dispatches(Tables(spark, root).ledger)
+
+
+def unknown_labels(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.unknown_labels(t.ledger, t.label_master, t.label_catalog)
+
+
+def label_source_diff(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.label_source_diff(t.label_master, t.label_catalog)
+
+
+def family_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.family_mismatches(t.ledger, t.label_catalog)
+
+
+def note_number_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.note_number_mismatches(t.ledger, t.note_items)
+
+
+def foreign_line_scans(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.foreign_line_scans(t.ledger, t.note_lines)
+
+
+def repeated_note_products(spark: SparkSession, root: str) -> DataFrame:
+    return quality.repeated_note_products(Tables(spark, root).note_lines)
+
+
+def late_commands(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_commands(Tables(spark, root).commands)
