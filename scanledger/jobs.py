@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanledger.operators import analytics, notes, quality, trace
+from scanledger.operators import analytics, notes, quality, trace, validate
 from scanledger.operators import reconcile as rec
 from scanledger.sources import Tables
 
@@ -202,3 +202,47 @@ def repeated_note_products(spark: SparkSession, root: str) -> DataFrame:
 
 def late_commands(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_commands(Tables(spark, root).commands)
+
+
+def _scan_inputs(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
+    return t.ledger, t.label_master, t.note_lines, t.products, t.product_ext
+
+
+def validate_dispatch(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return validate.validate_scans(t.commands, True, *_scan_inputs(t))
+
+
+def validate_return(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return validate.validate_scans(t.commands, False, *_scan_inputs(t))
+
+
+def check_movement(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return validate.check_movement(t.commands, t.ledger)
+
+
+def check_final_control(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return validate.check_final_control(t.commands, t.label_master)
+
+
+def label_candidates(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return validate.label_candidates(validate.scan_commands(t.commands), t.label_master)
+
+
+def flag_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return validate.flag_duplicates(validate.scan_commands(t.commands), t.ledger)
+
+
+def candidates_on_note(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return validate.candidates_on_note(validate.scan_commands(t.commands), t.label_master, t.note_lines)
+
+
+def allocate_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return validate.allocate_lines(t.commands, *_scan_inputs(t))
