@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanledger.operators import analytics, notes, quality, trace, validate
+from scanledger.operators import analytics, ledger, notes, quality, trace, validate
 from scanledger.operators import reconcile as rec
+from scanledger.plans import components, replay
+from scanledger.session import new_location
 from scanledger.sources import Tables
 
 
@@ -246,3 +248,65 @@ def candidates_on_note(spark: SparkSession, root: str) -> DataFrame:
 def allocate_lines(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return validate.allocate_lines(t.commands, *_scan_inputs(t))
+
+
+def _store(spark: SparkSession, update: ledger.LedgerUpdate, name: str) -> DataFrame:
+    """Write the new ledger and its changes to fresh locations; return the stored ledger."""
+    path = new_location(spark, name)
+    ledger.write_ledger(update.ledger, f"{path}/ledger")
+    update.changes.write.parquet(f"{path}/changes")
+    return spark.read.parquet(f"{path}/ledger")
+
+
+def append_scans(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _store(spark, ledger.append_scans(t.commands, *_scan_inputs(t)), "append_scans")
+
+
+def delete_latest_scan(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _store(spark, ledger.delete_latest_scan(t.commands, t.ledger), "delete_latest_scan")
+
+
+def purge_notes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    path = new_location(spark, "purge_notes")
+    ledger.purge_outcomes(t.commands).write.parquet(f"{path}/outcomes")
+    update = ledger.purge_notes(t.commands, t.ledger)
+    ledger.write_ledger(update.ledger, f"{path}/ledger")
+    update.changes.write.parquet(f"{path}/changes")
+    return spark.read.parquet(f"{path}/ledger")
+
+
+def undo_scans(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    outcomes, update = ledger.undo_scans(t.commands, *_scan_inputs(t))
+    path = new_location(spark, "undo_scans")
+    ledger.write_ledger(update.ledger, f"{path}/ledger")
+    update.changes.write.parquet(f"{path}/changes")
+    return outcomes
+
+
+def scan_receipts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ledger.scan_receipts(t.commands, *_scan_inputs(t))
+
+
+def command_components(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return components.command_components(t.commands, t.ledger, t.note_lines)
+
+
+def run_replay(spark: SparkSession, root: str, epoch_commands: int = replay.DEFAULT_EPOCH_COMMANDS) -> replay.ReplayResult:
+    """Replay the command log of ``root`` and store the new ledger next to the epoch outputs."""
+    t = Tables(spark, root)
+    location = new_location(spark, "replay")
+    result = replay.replay_commands(
+        spark, t.commands, *_scan_inputs(t), epoch_commands=epoch_commands, location=f"{location}/epochs"
+    )
+    ledger.write_ledger(result.ledger, f"{location}/ledger")
+    return replay.ReplayResult(result.outcomes, result.changes, spark.read.parquet(f"{location}/ledger"))
+
+
+def replay_commands(spark: SparkSession, root: str) -> DataFrame:
+    return run_replay(spark, root).outcomes

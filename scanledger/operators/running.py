@@ -35,12 +35,14 @@ def running_aggregate(
     keys: Sequence[str] = (),
     inclusive: bool = True,
     blocks: int = 64,
+    tie_col: str | None = None,
 ) -> DataFrame:
     """Add ``out_col``: ``how`` ('sum' or 'max') of ``value_col`` over the rows of the same
     ``keys`` whose ``order_col`` is lower (and, if ``inclusive``, the row itself).
 
-    ``order_col`` must be unique within a key for the frame to be well defined. Without rows
-    before it, a row gets 0 for a sum and null for a max.
+    ``order_col`` (with ``tie_col`` when given) must be unique within a key for the frame to
+    be well defined; rows tied on ``order_col`` always share a block. Without rows before it,
+    a row gets 0 for a sum and null for a max.
     """
     agg = _AGGREGATES[how]
     keys = list(keys)
@@ -50,7 +52,8 @@ def running_aggregate(
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*block_keys, agg("_block_total").over(earlier).alias("_offset"))
     end = 0 if inclusive else -1
-    inside = Window.partitionBy(*block_keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, end)
+    order = [order_col] if tie_col is None else [order_col, tie_col]
+    inside = Window.partitionBy(*block_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     with_inside = staged.withColumn("_inside", agg(value_col).over(inside))
     joined = with_inside.join(offsets, block_keys, "left")
     if how == "sum":
