@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanledger.operators import analytics, ledger, notes, quality, trace, validate
 from scanledger.operators import reconcile as rec
-from scanledger.plans import components, replay
+from scanledger.plans import components, outcomes, replay
 from scanledger.session import new_location
 from scanledger.sources import Tables
+from scanledger.sources.ledger_store import LedgerStore
 
 
 def _lines(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
@@ -310,3 +311,23 @@ def run_replay(spark: SparkSession, root: str, epoch_commands: int = replay.DEFA
 
 def replay_commands(spark: SparkSession, root: str) -> DataFrame:
     return run_replay(spark, root).outcomes
+
+
+def explain_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.explain_outcomes(replay_commands(spark, root), outcomes.message_table(spark))
+
+
+def outcome_summary(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.outcome_summary(replay_commands(spark, root))
+
+
+def merge_ledger_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the log, then merge its changes into a stored ledger by scan_id, twice: the
+    second application is recognised and changes nothing."""
+    t = Tables(spark, root)
+    result = run_replay(spark, root)
+    store = LedgerStore(spark, new_location(spark, "ledger_store"))
+    store.create(t.ledger)
+    store.apply(result.changes, "replay")
+    store.apply(result.changes, "replay")
+    return store.current()

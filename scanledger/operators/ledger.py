@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from scanledger.functions import distinct_commands, is_blank, newest_first
 from scanledger.operators.reconcile import _line_rows, reconcile, visible_lines
 from scanledger.operators.running import running_aggregate
+from scanledger.operators.reconcile import LINE_COUNTS_SQL, RECONCILE_SQL
 from scanledger.operators.validate import JUDGED_SCANS_SQL, judge_scans, scan_commands
 from scanledger.sources.tables import LEDGER_COLUMNS
 
@@ -289,3 +290,24 @@ WHERE NOT (coalesce(l.migrated = false, false) AND EXISTS (
 """
 
 APPEND_SCANS_SQL = _append_scans_sql(JUDGED_SCANS_SQL)
+
+SCAN_RECEIPTS_SQL = f"""
+WITH a AS (SELECT * FROM ({JUDGED_SCANS_SQL}) WHERE outcome = 'ACCEPTED'),
+lc AS ({LINE_COUNTS_SQL}),
+q AS (SELECT line_id, quantity FROM note_lines),
+tot AS (SELECT note_id, is_dispatch, sum(scanned) AS total FROM ({RECONCILE_SQL}) GROUP BY 1, 2),
+r AS (
+  SELECT a.seq, a.note_id, a.is_dispatch, a.line_id, a.product_name, lc.line_id IS NOT NULL AS vis,
+         lc.scanned AS open, lc.expected, q.quantity IS NULL AS qnull,
+         count(*) OVER (PARTITION BY a.line_id, a.is_dispatch ORDER BY a.seq) AS n_line,
+         sum(CASE WHEN lc.line_id IS NOT NULL THEN 1 ELSE 0 END)
+             OVER (PARTITION BY a.note_id, a.is_dispatch ORDER BY a.seq) AS n_note
+  FROM a LEFT JOIN lc ON lc.line_id = a.line_id AND lc.is_dispatch = a.is_dispatch
+  LEFT JOIN q ON q.line_id = a.line_id
+)
+SELECT r.seq, r.note_id, r.line_id, r.product_name,
+       CAST(CASE WHEN vis THEN open + n_line ELSE 0 END AS BIGINT) AS scanned,
+       CAST(CASE WHEN vis AND NOT qnull THEN expected - (open + n_line) ELSE 0 END AS BIGINT) AS remaining,
+       CAST(coalesce(tot.total, 0) + n_note AS BIGINT) AS total
+FROM r LEFT JOIN tot ON tot.note_id = r.note_id AND tot.is_dispatch = r.is_dispatch
+"""

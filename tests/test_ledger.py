@@ -10,6 +10,7 @@ CASES = [
     (jobs.append_scans, led.APPEND_SCANS_SQL),
     (jobs.delete_latest_scan, led.DELETE_LATEST_SCAN_SQL),
     (jobs.purge_notes, led.PURGE_NOTES_SQL),
+    (jobs.scan_receipts, led.SCAN_RECEIPTS_SQL),
 ]
 
 

@@ -81,3 +81,38 @@ def test_command_components_match_union_find(spark, request, which):
     t = Tables(spark, root)
     got = {r["seq"]: (r["component"], r["size"]) for r in components.command_components(t.commands, t.ledger, t.note_lines).collect()}
     assert got == want
+
+
+def test_merge_equals_replayed_ledger_and_is_repeatable(spark, small, model_small):
+    _, want_ledger = model_small
+    merged = jobs.merge_ledger_changes(spark, small)
+    assert collections.Counter(spark_rows(merged.select(*LEDGER_COLUMNS))) == _rows(want_ledger, LEDGER_COLUMNS)
+
+
+def test_outcome_reports(spark, small, model_small):
+    want_out, _ = model_small
+    summary = {(r["op"], r["is_dispatch"], r["outcome"]): (r["commands"], r["share"]) for r in jobs.outcome_summary(spark, small).collect()}
+    counts = collections.Counter((r["op"], r["is_dispatch"], r["outcome"]) for r in want_out)
+    per = collections.Counter((r["op"], r["is_dispatch"]) for r in want_out)
+    assert summary == {k: (v, pytest.approx(v / per[k[:2]])) for k, v in counts.items()}
+    messages = jobs.explain_outcomes(spark, small).collect()
+    by_seq = {r["seq"]: r for r in want_out}
+    assert len(messages) == len(want_out)
+    texts = collections.defaultdict(set)
+    for m in messages:
+        assert m["message"]
+        src = by_seq[m["seq"]]
+        assert m["outcome"] == src["outcome"]
+        if m["outcome"] in ("LABEL_NOT_FOUND", "LABEL_INVALID", "NO_FINAL_CONTROL", "PRODUCT_NOT_IN_REMITO"):
+            assert (src["label"] or "") in m["message"]
+            texts[(m["op"], m["outcome"])].add(m["message"].replace(src["label"] or "", "<L>"))
+        else:
+            texts[(m["op"], m["outcome"])].add(m["message"])
+    assert all(len(v) == 1 for v in texts.values())
+    by_outcome = collections.defaultdict(set)
+    for (_, outcome), v in texts.items():
+        by_outcome[outcome] |= v
+    names = sorted(by_outcome)
+    for i, a in enumerate(names):
+        for b in names[i + 1:]:
+            assert not (by_outcome[a] & by_outcome[b])
