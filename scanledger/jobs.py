@@ -14,6 +14,8 @@ from scanledger.operators import reconcile as rec
 from scanledger.plans import components, outcomes, replay
 from scanledger.session import new_location
 from scanledger.sources import Tables
+from scanledger.sources import load
+from scanledger.sources.ingest import ingest_commands as ingest_raw
 from scanledger.sources.ledger_store import LedgerStore
 
 
@@ -331,3 +333,20 @@ def merge_ledger_changes(spark: SparkSession, root: str) -> DataFrame:
     store.apply(result.changes, "replay")
     store.apply(result.changes, "replay")
     return store.current()
+
+
+def ingest_commands(spark: SparkSession, root: str) -> DataFrame:
+    """Typed commands from the raw request log; writes them and the quarantine to a new place."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    out = ingest_raw(Tables(spark, root).raw_commands)
+    path = new_location(spark, "ingest_commands")
+    out.commands.write.parquet(f"{path}/commands")
+    out.quarantine.write.parquet(f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/commands")
+
+
+def load_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the relations exported under ``root`` into typed tables; returns rows per table."""
+    target = new_location(spark, "load_sources")
+    load.write_tables(load.load_from_files(spark, root), target)
+    return load.table_summary(spark, target)

@@ -14,6 +14,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Request bodies may repeat a key; the last value counts, as in common JSON readers.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
