@@ -16,6 +16,8 @@ from scanledger.session import new_location
 from scanledger.sources import Tables
 from scanledger.sources import load
 from scanledger.sources.ingest import ingest_commands as ingest_raw
+from scanledger.streaming import command_streams as cs
+from scanledger.streaming import ledger_streams as ls
 from scanledger.sources.ledger_store import LedgerStore
 
 
@@ -350,3 +352,51 @@ def load_sources(spark: SparkSession, root: str) -> DataFrame:
     target = new_location(spark, "load_sources")
     load.write_tables(load.load_from_files(spark, root), target)
     return load.table_summary(spark, target)
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    loc = new_location(spark, name)
+    return f"{loc}/out", f"{loc}/checkpoint"
+
+
+def stream_label_state(spark: SparkSession, root: str) -> DataFrame:
+    """Run the label-state stream over the ledger of ``root`` until caught up; return the state."""
+    out, ckpt = _stream_folders(spark, "stream_label_state")
+    ls.stream_label_state(ls.read_stream(spark, root, "ledger"), out, ckpt).awaitTermination()
+    return ls.current_label_state(spark, out)
+
+
+def stream_note_progress(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out, ckpt = _stream_folders(spark, "stream_note_progress")
+    ls.stream_note_progress(ls.read_stream(spark, root, "ledger"), out, ckpt).awaitTermination()
+    return ls.current_note_progress(spark, out, t.note_lines, t.products, t.product_ext)
+
+
+def stream_daily_movements(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "stream_daily_movements")
+    ls.stream_daily_movements(ls.read_stream(spark, root, "ledger"), out, ckpt).awaitTermination()
+    return ls.current_daily_movements(spark, out)
+
+
+def stream_ingest_commands(spark: SparkSession, root: str) -> DataFrame:
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    out, ckpt = _stream_folders(spark, "stream_ingest_commands")
+    cs.stream_ingest_commands(ls.read_stream(spark, root, "raw_commands"), out, ckpt).awaitTermination()
+    return cs.current_ingested(spark, out)
+
+
+def _command_stream(spark: SparkSession, root: str) -> cs.CommandStream:
+    t = Tables(spark, root)
+    out, ckpt = _stream_folders(spark, "stream_commands")
+    stream = cs.CommandStream(spark, out, t.ledger, t.label_master, t.note_lines, t.products, t.product_ext)
+    stream.start(ls.read_stream(spark, root, "commands"), ckpt).awaitTermination()
+    return stream
+
+
+def stream_commands(spark: SparkSession, root: str) -> DataFrame:
+    return _command_stream(spark, root).outcomes()
+
+
+def stream_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _command_stream(spark, root).outcome_counts()
