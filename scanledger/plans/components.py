@@ -77,7 +77,8 @@ def node_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
     current = edges.checkpoint()
     for _ in range(max_rounds):
         nxt = _normalise(_small_star(_normalise(_large_star(current)))).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        # Both edge sets are distinct, so they are equal when neither has an edge the other lacks.
+        changed = nxt.exceptAll(current).unionByName(current.exceptAll(nxt)).limit(1).count()
         current = nxt
         if changed == 0:
             break
