@@ -400,3 +400,12 @@ def stream_commands(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     return _command_stream(spark, root).outcome_counts()
+
+
+def label_round_trips(spark: SparkSession, root: str) -> DataFrame:
+    return trace.label_round_trips(Tables(spark, root).ledger)
+
+
+def customer_return_rate(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return analytics.customer_return_rate(t.ledger, t.note_items)

@@ -132,6 +132,7 @@ def consignment_stock(ledger: DataFrame, note_items: DataFrame) -> DataFrame:
 
 
 def _days_between(start: str, end: str) -> F.Column:
+    """``end`` minus ``start`` in days, as a fraction; null if either is null."""
     return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / F.lit(86_400_000_000.0)
 
 
@@ -302,3 +303,43 @@ SELECT l.label, count(*) FILTER (WHERE is_dispatch) AS dispatches,
 FROM ledger l JOIN ({LABEL_STATE_SQL}) st ON st.label = l.label
 GROUP BY l.label
 """
+
+
+def label_round_trips(ledger: DataFrame) -> DataFrame:
+    """Each dispatch with the return that closes it: the unit's next directed row, when that
+    row is a return. Dispatches not followed by a return are still open (null return)."""
+    w = Window.partitionBy("label").orderBy(*oldest_first())
+    directed = ledger.filter(F.col("is_dispatch").isNotNull()).select(
+        "scan_id", "label", "note_id", "is_dispatch", "scanned_at", "seq"
+    )
+    nxt = directed.withColumn("_next", F.lead(F.struct("is_dispatch", "scan_id", "note_id", "scanned_at")).over(w))
+    closes = F.col("_next.is_dispatch") == F.lit(False)
+    return nxt.filter(F.col("is_dispatch")).select(
+        "scan_id",
+        "label",
+        "note_id",
+        F.col("scanned_at").alias("dispatched_at"),
+        F.when(closes, F.col("_next.scan_id")).alias("return_scan_id"),
+        F.when(closes, F.col("_next.note_id")).alias("return_note_id"),
+        F.when(closes, F.col("_next.scanned_at")).alias("returned_at"),
+        F.when(closes, _days_between("scanned_at", "_next.scanned_at")).alias("days_out"),
+        F.coalesce(closes, F.lit(False)).alias("closed"),
+    )
+
+
+LABEL_ROUND_TRIPS_SQL = """
+WITH d AS (
+  SELECT scan_id, label, note_id, is_dispatch, scanned_at,
+         lead(is_dispatch) OVER w AS n_dir, lead(scan_id) OVER w AS n_scan, lead(note_id) OVER w AS n_note,
+         lead(scanned_at) OVER w AS n_at
+  FROM ledger WHERE is_dispatch IS NOT NULL
+  WINDOW w AS (PARTITION BY label ORDER BY scanned_at ASC NULLS LAST, seq ASC)
+)
+SELECT scan_id, label, note_id, scanned_at AS dispatched_at,
+       CASE WHEN n_dir = false THEN n_scan END AS return_scan_id,
+       CASE WHEN n_dir = false THEN n_note END AS return_note_id,
+       CASE WHEN n_dir = false THEN n_at END AS returned_at,
+       CASE WHEN n_dir = false THEN epoch_us(n_at - scanned_at) / 86400000000.0 END AS days_out,
+       coalesce(n_dir = false, false) AS closed
+FROM d WHERE is_dispatch
+"""
