@@ -31,19 +31,34 @@ def _label(c: str) -> F.Column:
     return F.concat(F.lit("l:"), F.col(c))
 
 
-def command_edges(commands: DataFrame, ledger: DataFrame, note_lines: DataFrame) -> DataFrame:
-    """Undirected links (u, v) between note and label nodes, u < v, without duplicates."""
-    cmds = distinct_commands(commands)
-    scans = cmds.filter(~is_blank("label")).select(_note("note_id").alias("a"), _label("label").alias("b"))
-    purged = cmds.filter(F.col("op") == "purge").select("note_id").distinct()
-    purges = ledger.join(purged, "note_id").select(_note("note_id").alias("a"), _label("label").alias("b"))
-    foreign = (
+def foreign_line_links(ledger: DataFrame, note_lines: DataFrame) -> DataFrame:
+    """Links (a, b) from each ledger row's note to the other note that owns its line."""
+    return (
         ledger.filter(F.col("line_id").isNotNull())
         .select("note_id", "line_id")
         .join(note_lines.select("line_id", F.col("note_id").alias("_owner")), "line_id")
         .filter(F.col("_owner") != F.col("note_id"))
         .select(_note("note_id").alias("a"), _note("_owner").alias("b"))
+        .distinct()
     )
+
+
+def command_edges(
+    commands: DataFrame, ledger: DataFrame, note_lines: DataFrame, foreign: DataFrame | None = None
+) -> DataFrame:
+    """Undirected links (u, v) between note and label nodes, u < v, without duplicates.
+
+    ``foreign`` may pass precomputed ``foreign_line_links``: rows added by scans always sit
+    on their own note's lines, so those links depend on the base ledger only. Links of rows
+    removed since only merge parts that could have been kept apart, which never changes a
+    replay result.
+    """
+    cmds = distinct_commands(commands)
+    scans = cmds.filter(~is_blank("label")).select(_note("note_id").alias("a"), _label("label").alias("b"))
+    purged = cmds.filter(F.col("op") == "purge").select("note_id").distinct()
+    purges = ledger.join(purged, "note_id").select(_note("note_id").alias("a"), _label("label").alias("b"))
+    if foreign is None:
+        foreign = foreign_line_links(ledger, note_lines)
     links = scans.unionByName(purges).unionByName(foreign)
     return links.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).filter(F.col("u") != F.col("v")).distinct()
 
