@@ -36,9 +36,9 @@ def _newest(rows):
 
 
 class Model:
-    def __init__(self, root: str):
-        t = _load(root)
-        self.ledger = list(t["ledger"])
+    def __init__(self, root: str | None = None, tables: dict[str, list[dict]] | None = None):
+        t = tables if tables is not None else _load(root)
+        self.ledger = [dict(r) for r in t["ledger"]]
         prods = {p["product_id"]: p["ext_id"] for p in t["products"]}
         exts = {e["ext_id"] for e in t["product_ext"]}
         self.lines = t["note_lines"]
