@@ -18,12 +18,21 @@ from pyspark.sql import functions as F
 _AGGREGATES = {"sum": F.sum, "max": F.max}
 
 
+def _bounds_at_or_below(value: Column, bounds: list[int], lo: int, hi: int) -> Column:
+    """Number of ``bounds`` (sorted) that are <= ``value``, as a binary search of depth
+    log2(len(bounds)) written with plain comparisons."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(value >= F.lit(bounds[mid]), _bounds_at_or_below(value, bounds, mid + 1, hi)).otherwise(
+        _bounds_at_or_below(value, bounds, lo, mid)
+    )
+
+
 def _range_bucket(df: DataFrame, order_col: str, blocks: int) -> Column:
     probs = [i / blocks for i in range(1, blocks)]
     bounds = sorted({int(b) for b in df.approxQuantile(order_col, probs, 0.01) if b is not None}) if probs else []
-    if not bounds:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col(order_col)))
+    return _bounds_at_or_below(F.col(order_col), bounds, 0, len(bounds))
 
 
 def running_aggregate(
@@ -55,7 +64,10 @@ def running_aggregate(
     order = [order_col] if tie_col is None else [order_col, tie_col]
     inside = Window.partitionBy(*block_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     with_inside = staged.withColumn("_inside", agg(value_col).over(inside))
-    joined = with_inside.join(offsets, block_keys, "left")
+    # Null-safe on the keys: rows whose key is null form one group of their own.
+    renamed = offsets.select(*[F.col(k).alias(f"_o_{k}") for k in block_keys], "_offset")
+    cond = [with_inside[k].eqNullSafe(renamed[f"_o_{k}"]) for k in block_keys]
+    joined = with_inside.join(renamed, cond, "left").drop(*[f"_o_{k}" for k in block_keys])
     if how == "sum":
         combined = F.coalesce("_offset", F.lit(0)) + F.coalesce("_inside", F.lit(0))
     else:
