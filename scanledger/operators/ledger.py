@@ -17,6 +17,7 @@ from scanledger.operators.reconcile import _line_rows, reconcile, visible_lines
 from scanledger.operators.running import running_aggregate
 from scanledger.operators.reconcile import LINE_COUNTS_SQL, RECONCILE_SQL
 from scanledger.operators.validate import JUDGED_SCANS_SQL, judge_scans, scan_commands
+from scanledger.session import shared_dir
 from scanledger.sources.tables import LEDGER_COLUMNS
 
 CHANGE_COLUMNS = ["delta", *LEDGER_COLUMNS]
@@ -217,9 +218,15 @@ def scan_receipts(
     lines = _line_rows(note_lines, products, product_ext, ledger).select(
         "line_id", "is_dispatch", F.col("scanned").alias("_open"), "expected", F.col("quantity").isNull().alias("_qnull"), F.lit(True).alias("_visible")
     )
-    staged = accepted.join(lines, ["line_id", "is_dispatch"], "left").withColumn(
-        "_one", F.lit(1)
-    ).withColumn("_vis", F.when(F.col("_visible"), 1).otherwise(0))
+    # Judged once and materialised in the shared folder: the running counts below read it
+    # several times (range probes and the windows themselves).
+    shared_dir(accepted.sparkSession)
+    staged = (
+        accepted.join(lines, ["line_id", "is_dispatch"], "left")
+        .withColumn("_one", F.lit(1))
+        .withColumn("_vis", F.when(F.col("_visible"), 1).otherwise(0))
+        .checkpoint()
+    )
     per_line = running_aggregate(staged, "seq", "_one", "_line_n", keys=["line_id", "is_dispatch"])
     per_note = running_aggregate(per_line, "seq", "_vis", "_note_n", keys=["note_id", "is_dispatch"])
     scanned = F.when(F.col("_visible"), F.col("_open") + F.col("_line_n")).otherwise(F.lit(0))

@@ -70,14 +70,22 @@ def last_movement(label_catalog: DataFrame, ledger: DataFrame, note_lines: DataF
     return top_one(label_history(label_catalog, ledger, note_lines), ["label", "family"], newest_first())
 
 
-def answer_status(requests: DataFrame, label_catalog: DataFrame, ledger: DataFrame, note_lines: DataFrame) -> DataFrame:
+def answer_status(
+    requests: DataFrame, label_catalog: DataFrame, ledger: DataFrame, note_lines: DataFrame, narrow: bool = True
+) -> DataFrame:
     """Status answer for each distinct (label, family) request.
 
     Rules in order: blank family ABORTED, blank label EMPTY_CODE, no catalog pair
-    LABEL_NOT_FOUND, never moved or last returned AVAILABLE, else DISPATCHED.
+    LABEL_NOT_FOUND, never moved or last returned AVAILABLE, else DISPATCHED. With
+    ``narrow``, catalog and ledger are first cut to the requested labels (semi joins), so a
+    batch of lookups never ranks the history of every unit.
     """
-    last = last_movement(label_catalog, ledger, note_lines).withColumn("_known", F.lit(True))
     req = requests.select("label", "family").dropDuplicates()
+    if narrow:
+        labels = req.select("label").filter(F.col("label").isNotNull()).distinct()
+        label_catalog = label_catalog.join(labels, "label", "left_semi")
+        ledger = ledger.join(labels, "label", "left_semi")
+    last = last_movement(label_catalog, ledger, note_lines).withColumn("_known", F.lit(True))
     joined = req.join(last, ["label", "family"], "left")
     outcome = (
         F.when(is_blank("family"), "ABORTED")
@@ -105,7 +113,7 @@ def label_status(lookups: DataFrame, label_catalog: DataFrame, ledger: DataFrame
 
 def status_snapshot(label_catalog: DataFrame, ledger: DataFrame, note_lines: DataFrame) -> DataFrame:
     """Status of every catalog label and family at once: the warehouse's daily inventory."""
-    return answer_status(label_catalog.select("label", "family"), label_catalog, ledger, note_lines)
+    return answer_status(label_catalog.select("label", "family"), label_catalog, ledger, note_lines, narrow=False)
 
 
 def units_in_field(label_catalog: DataFrame, ledger: DataFrame, note_lines: DataFrame) -> DataFrame:

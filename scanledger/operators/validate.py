@@ -86,7 +86,8 @@ def candidates_on_note(scans: DataFrame, label_master: DataFrame, note_lines: Da
 
 def flag_duplicates(scans: DataFrame, ledger: DataFrame) -> DataFrame:
     """Whether each scan's (note_id, label) already has a ledger row in either direction."""
-    pairs = ledger.select("note_id", "label").distinct().withColumn("_dup", F.lit(True))
+    labels = scans.select("label").filter(F.col("label").isNotNull()).distinct()
+    pairs = ledger.join(labels, "label", "left_semi").select("note_id", "label").distinct().withColumn("_dup", F.lit(True))
     return scans.select("seq", "note_id", "label").join(pairs, ["note_id", "label"], "left").select(
         "seq", F.coalesce("_dup", F.lit(False)).alias("duplicate")
     )
@@ -105,13 +106,22 @@ def scan_facts(
     Columns added to ``scans``: dispatched, found, first (struct of the first candidate),
     on_note, winner (struct of the allocated candidate, or null), duplicate.
     """
-    state = label_state(ledger).select("label", "dispatched")
-    counts = line_counts(note_lines, products, product_ext, ledger).select("line_id", "is_dispatch", "scanned", "expected")
-    master = label_master.select("label", "family", "candidate_pos", "product_id", "product_name", "final_control")
+    # Only the scanned labels' history and the scanned notes' lines matter: cut the ledger,
+    # master and lines down with semi joins before any window or aggregation runs on them.
+    labels = scans.select("label").filter(F.col("label").isNotNull()).distinct()
+    notes = scans.select("note_id").distinct()
+    their_rows = ledger.join(labels, "label", "left_semi")
+    their_lines = note_lines.join(notes, "note_id", "left_semi")
+    line_rows = ledger.join(their_lines.select("line_id"), "line_id", "left_semi")
+    state = label_state(their_rows).select("label", "dispatched")
+    counts = line_counts(their_lines, products, product_ext, line_rows).select("line_id", "is_dispatch", "scanned", "expected")
+    master = label_master.join(labels, "label", "left_semi").select(
+        "label", "family", "candidate_pos", "product_id", "product_name", "final_control"
+    )
     cands = (
         scans.select("seq", "note_id", "is_dispatch", "label", "family")
         .join(master, ["label", "family"])
-        .join(first_lines(note_lines), ["note_id", "product_id"], "left")
+        .join(first_lines(their_lines), ["note_id", "product_id"], "left")
         .join(counts, ["line_id", "is_dispatch"], "left")
         .withColumn("_full", F.coalesce(F.col("scanned") == F.col("expected"), F.lit(False)))
     )
@@ -122,7 +132,7 @@ def scan_facts(
         F.bool_or(F.col("line_id").isNotNull()).alias("on_note"),
         F.min(F.when(room, F.struct(order.alias("k"), F.col("line_id").alias("line_id")))).alias("_win"),
     )
-    pairs = ledger.select("note_id", "label").distinct().withColumn("duplicate", F.lit(True))
+    pairs = their_rows.select("note_id", "label").distinct().withColumn("duplicate", F.lit(True))
     return (
         scans.join(state, "label", "left")
         .join(per_scan, "seq", "left")
@@ -204,9 +214,11 @@ def validate_scans(
 
 def check_movement(commands: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each scan's label state and whether its direction is allowed from it."""
-    state = label_state(ledger).select("label", "dispatched")
+    scans = scan_commands(commands)
+    labels = scans.select("label").filter(F.col("label").isNotNull()).distinct()
+    state = label_state(ledger.join(labels, "label", "left_semi")).select("label", "dispatched")
     return (
-        scan_commands(commands)
+        scans
         .join(state, "label", "left")
         .select(
             "seq",
