@@ -252,7 +252,10 @@ def merge_ledger_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     deleted = changes.filter(F.col("delta") < 0).select("scan_id").distinct()
     inserted = changes.filter(F.col("delta") > 0).select(*LEDGER_COLUMNS).dropDuplicates(["scan_id"])
     kept = ledger.select(*LEDGER_COLUMNS).join(deleted, "scan_id", "left_anti")
-    fresh = inserted.join(deleted, "scan_id", "left_anti").join(kept.select("scan_id"), "scan_id", "left_anti")
+    # Inserts already stored (a repeated application): found by filtering the stored ledger
+    # with the few inserted ids, so the stored side is scanned but never shuffled.
+    stored = kept.select("scan_id").join(inserted.select("scan_id"), "scan_id", "left_semi")
+    fresh = inserted.join(deleted, "scan_id", "left_anti").join(stored, "scan_id", "left_anti")
     return kept.unionByName(fresh)
 
 
