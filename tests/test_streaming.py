@@ -86,3 +86,22 @@ def test_command_stream_equals_replay(spark, small):
     _same(replayed.outcomes, holder["s"].outcomes())
     _same(replayed.ledger, holder["s"].ledger())
     _same(jobs.outcome_summary(spark, small), holder["s"].outcome_counts())
+
+
+def test_command_stream_ignores_redelivery_in_later_batch(spark, small):
+    """A command file delivered again after it was applied changes nothing."""
+    t = Tables(spark, small)
+    folder = _landing(small, "commands", 3)
+    work = tempfile.mkdtemp(prefix="stream-")
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    stream = cs.CommandStream(spark, out, t.ledger, t.label_master, t.note_lines, t.products, t.product_ext)
+    _release(folder, "commands", 3)
+    stream.start(ls.read_stream(spark, folder, "commands", files_per_batch=1), ckpt).awaitTermination()
+    first = collections.Counter(spark_rows(stream.outcomes()))
+    ledger_before = collections.Counter(spark_rows(stream.ledger()))
+    # Redeliver the first file under a new name.
+    con = duckdb.connect()
+    con.execute(f"COPY (SELECT * FROM read_parquet('{folder}/commands-000.parquet')) TO '{folder}/commands-900.parquet' (FORMAT PARQUET)")
+    stream.start(ls.read_stream(spark, folder, "commands", files_per_batch=1), ckpt).awaitTermination()
+    assert collections.Counter(spark_rows(stream.outcomes())) == first
+    assert collections.Counter(spark_rows(stream.ledger())) == ledger_before
