@@ -264,7 +264,7 @@ def write_ledger(ledger: DataFrame, path: str) -> None:
     ledger.write.mode("errorifexists").parquet(path)
 
 
-# Reference SQL (DuckDB dialect).
+# DuckDB SQL stating what the operators above return; the tests compare both.
 
 _LEDGER_COLS_SQL = "scan_id, is_dispatch, note_id, note_no, label, line_id, product_id, product_name, scanned_at, migrated, seq"
 

@@ -299,7 +299,7 @@ def hidden_lines(note_lines: DataFrame, products: DataFrame, product_ext: DataFr
     )
 
 
-# Reference SQL (DuckDB dialect) stating what the operators above return.
+# DuckDB SQL stating what the operators above return; the tests compare both.
 
 LINE_COUNTS_SQL = """
 WITH visible AS (

@@ -197,7 +197,7 @@ def label_cycles(ledger: DataFrame) -> DataFrame:
     return counts.join(state, "label").select("label", "dispatches", "returns", "first_dispatch", "notes", "out_now")
 
 
-# Reference SQL (DuckDB dialect).
+# DuckDB SQL stating what the operators above return; the tests compare both.
 
 _NEWEST_SQL = """
 SELECT * FROM (

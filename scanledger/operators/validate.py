@@ -266,7 +266,7 @@ def allocate_lines(
     )
 
 
-# Reference SQL (DuckDB dialect).
+# DuckDB SQL stating what the operators above return; the tests compare both.
 
 _SCANS_SQL = "SELECT DISTINCT seq, ts, is_dispatch, note_id, note_no, label, family FROM commands WHERE op = 'scan'"
 

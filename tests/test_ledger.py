@@ -16,7 +16,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_duckdb_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same_rows(job(spark, root), root, sql)
 
