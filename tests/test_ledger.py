@@ -32,3 +32,26 @@ def test_append_then_delete_restores_ledger(spark, request, which):
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
     undone = led.merge_ledger_changes(merged, update.changes.withColumn("delta", F.lit(-1)))
     assert undone.exceptAll(t.ledger).count() == 0 and t.ledger.exceptAll(undone).count() == 0
+
+
+def test_ledger_store_applies_each_batch_once_and_compacts(spark, small):
+    import collections
+    import tempfile
+
+    from scanledger.sources.ledger_store import LedgerStore
+    from tests.oracle import spark_rows
+
+    t = Tables(spark, small)
+    update = led.append_scans(t.commands, t.ledger, t.label_master, t.note_lines, t.products, t.product_ext)
+    folder = tempfile.mkdtemp(prefix="store-")
+    store = LedgerStore(spark, f"{folder}/ledger")
+    store.create(t.ledger)
+    assert store.apply(update.changes, "b1") is True
+    assert store.apply(update.changes, "b1") is False
+    want = collections.Counter(spark_rows(update.ledger))
+    assert collections.Counter(spark_rows(store.current())) == want
+    compacted = store.compact(f"{folder}/ledger-v2")
+    assert collections.Counter(spark_rows(compacted.current())) == want
+    # A second batch that removes what the first added brings the original back.
+    assert compacted.apply(update.changes.withColumn("delta", F.lit(-1)), "b2") is True
+    assert collections.Counter(spark_rows(compacted.current())) == collections.Counter(spark_rows(t.ledger))
