@@ -116,3 +116,11 @@ def test_outcome_reports(spark, small, model_small):
     for i, a in enumerate(names):
         for b in names[i + 1:]:
             assert not (by_outcome[a] & by_outcome[b])
+
+
+def test_replay_matches_sequential_model_on_odd_tables(spark, odd):
+    model = Model(odd)
+    want_out = model.run()
+    result = jobs.run_replay(spark, odd, epoch_commands=1_000)
+    assert collections.Counter(spark_rows(result.outcomes.select(*REPLAY_COLUMNS))) == _rows(want_out, REPLAY_COLUMNS)
+    assert collections.Counter(spark_rows(result.ledger.select(*LEDGER_COLUMNS))) == _rows(model.ledger, LEDGER_COLUMNS)
