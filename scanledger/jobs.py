@@ -302,8 +302,14 @@ def command_components(spark: SparkSession, root: str) -> DataFrame:
     return components.command_components(t.commands, t.ledger, t.note_lines)
 
 
-def run_replay(spark: SparkSession, root: str, epoch_commands: int = replay.DEFAULT_EPOCH_COMMANDS) -> replay.ReplayResult:
-    """Replay the command log of ``root`` and store the new ledger next to the epoch outputs."""
+def run_replay(spark: SparkSession, root: str, epoch_commands: int | None = None) -> replay.ReplayResult:
+    """Replay the command log of ``root`` and store the new ledger next to the epoch outputs.
+
+    The epoch size (commands replayed per pass) comes from the argument, else from the session
+    setting ``scanledger.replay.epochCommands``, else ``replay.DEFAULT_EPOCH_COMMANDS``.
+    """
+    if epoch_commands is None:
+        epoch_commands = int(spark.conf.get("scanledger.replay.epochCommands", str(replay.DEFAULT_EPOCH_COMMANDS)))
     t = Tables(spark, root)
     location = new_location(spark, "replay")
     result = replay.replay_commands(
