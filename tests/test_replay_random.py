@@ -11,6 +11,8 @@ import random
 import tempfile
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from scanledger import jobs
 from scanledger.plans.replay import PartReplay
@@ -108,3 +110,9 @@ def test_spark_replay_matches_model_on_random_world(spark, seed, epoch):
     assert collections.Counter(spark_rows(result.ledger.select(*ledger_cols))) == collections.Counter(
         tuple(_norm(r[c]) for c in ledger_cols) for r in model.ledger
     )
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.integers(min_value=300, max_value=2**31))
+def test_part_engine_matches_model_for_any_world(seed):
+    test_part_engine_matches_model(seed)
