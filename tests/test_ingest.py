@@ -67,3 +67,49 @@ def test_masking_of_broken_bodies(spark):
     masked = [r["b"] for r in df.collect()]
     for secret in ("op1", "s3cr3t", "abc", "12345", "cut-off"):
         assert all(secret not in m for m in masked), masked
+
+
+def _random_body(rnd):
+    """A made-up request body: shuffled keys, repeats, non-strings, escapes, junk, cut-offs."""
+    values = ["1000000123", "001000000123", "", " lead", "COCINA", "cocina", "Ñandú é", 12345, 1.5, True, None,
+              {"x": 1}, [1, 2], "tab\tquote\"slash\\"]
+    keys = ["etiqueta", "tipo", "remitoN", "usuario", "password", "extra"]
+    pairs = [(k, rnd.choice(values)) for k in rnd.sample(keys, rnd.randint(0, len(keys)))]
+    if pairs and rnd.random() < 0.2:
+        pairs.append((pairs[0][0], rnd.choice(values)))
+    body = "{" + ", ".join(f"{json.dumps(k)}: {json.dumps(v, ensure_ascii=rnd.random() < 0.5)}" for k, v in pairs) + "}"
+    roll = rnd.random()
+    if roll < 0.05:
+        body = json.dumps(rnd.choice([[1, 2], "text", 7, False, None]))
+    elif roll < 0.1:
+        body = body[: max(1, len(body) // 2)]
+    elif roll < 0.15:
+        body = None
+    elif roll < 0.2:
+        body = "  \n" + body.replace(", ", ",\n   ") + "\n"
+    return body
+
+
+def test_ingest_matches_json_model_on_generated_bodies(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows = [(i, f"n{i}", _random_body(rnd)) for i in range(600)]
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    raw = spark.createDataFrame(
+        [(seq, None, "scan", "1", note, body) for seq, note, body in rows],
+        "seq bigint, ts timestamp_ntz, op string, is_dispatch string, note_id string, body string",
+    )
+    got = {r["seq"]: (r["outcome"], r["label"], r["family"], r["note_no"]) for r in ingest_commands(raw).commands.collect()}
+    for seq, _, body in rows:
+        try:
+            doc = {} if body is None else json.loads(body, parse_constant=_reject_constant)
+            doc = {} if doc is None else doc
+            if isinstance(doc, dict):
+                pick = lambda k: doc.get(k) if isinstance(doc.get(k), str) else ""
+                want = ("OK", pick("etiqueta"), pick("tipo"), pick("remitoN"))
+            else:
+                want = ("INVALID_REQUEST", None, None, None)
+        except ValueError:
+            want = ("INTERNAL_ERROR", None, None, None)
+        assert got[seq] == want, (body, got[seq], want)
