@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import duckdb
-import pytest
 
 from scanledger import jobs
 from scanledger.sources import Tables
