@@ -9,7 +9,8 @@ on its own, in parallel with the others.
 Connected parts are found with the alternating large-star / small-star rounds of Kiveris et
 al., "Connected Components in MapReduce and Beyond" (SoCC 2014): every round is a pair of
 joins and aggregations, no node's neighbour list is ever collected, and the edge table is
-checkpointed between rounds so lineage stays short.
+checkpointed between rounds so lineage stays short. The rounds stop as soon as the edges
+form a star forest, checked with one aggregation.
 """
 
 from __future__ import annotations
@@ -86,17 +87,29 @@ def _normalise(edges: DataFrame) -> DataFrame:
     return edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).filter(F.col("u") != F.col("v")).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge (u, v), u < v, hangs a leaf v off a center u, no center is also a
+    leaf and no leaf has two centers. Then each star is exactly one connected part and its
+    center is the part's smallest node, so the rounds can stop."""
+    roles = edges.select(F.col("u").alias("node"), F.lit(1).alias("center"), F.lit(0).alias("leaf")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("center"), F.lit(1).alias("leaf"))
+    )
+    broken = (
+        roles.groupBy("node")
+        .agg(F.max("center").alias("c"), F.sum("leaf").alias("l"))
+        .filter((F.col("l") > 1) | ((F.col("l") >= 1) & (F.col("c") == 1)))
+    )
+    return broken.limit(1).count() == 0
+
+
 def node_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, root): every node of an edge mapped to the smallest node of its connected part."""
     shared_dir(edges.sparkSession)
-    current = edges.checkpoint()
+    current = _normalise(edges).checkpoint()
     for _ in range(max_rounds):
-        nxt = _normalise(_small_star(_normalise(_large_star(current)))).checkpoint()
-        # Both edge sets are distinct, so they are equal when neither has an edge the other lacks.
-        changed = nxt.exceptAll(current).unionByName(current.exceptAll(nxt)).limit(1).count()
-        current = nxt
-        if changed == 0:
+        if _is_star_forest(current):
             break
+        current = _normalise(_small_star(_normalise(_large_star(current)))).checkpoint()
     else:
         raise RuntimeError(f"connected parts did not settle within {max_rounds} rounds")
     # At the fixed point every edge is (root, member).
