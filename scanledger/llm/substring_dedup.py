@@ -37,14 +37,14 @@ def window_keys(width: int) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]
     return find
 
 
-def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def flat_runs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, start and length of every run in the batch."""
     counts = batch.column("starts").value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
     starts, lengths = (batch.column(c).flatten().to_numpy(zero_copy_only=False).astype(np.int64) for c in ("starts", "lengths"))
     return np.repeat(np.arange(batch.num_rows), counts), starts, lengths
 
 
-def _intervals(mask: np.ndarray, first: np.ndarray) -> pa.Array:
+def intervals(mask: np.ndarray, first: np.ndarray) -> pa.Array:
     """For each row, the maximal runs of set places, counted from the row's first place."""
     edge = np.diff(mask.astype(np.int8), prepend=0)
     begin, last = edge == 1, np.diff(mask.astype(np.int8), append=0) == -1
@@ -64,7 +64,7 @@ def _remove(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
             for part in slices(batch):
                 data, offsets = utf8(part.column("text"))
                 starts, ends, first = find_words(data, offsets)
-                row, at, length = _flat(part)
+                row, at, length = flat_runs(part)
                 gone = covered(at + first[row], at + first[row] + length + width - 1, len(starts))
                 keep = np.flatnonzero(~gone)
                 kept_words = np.searchsorted(keep, first)
@@ -76,7 +76,7 @@ def _remove(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                 bounds = np.concatenate(([0], np.cumsum(stays)))[offsets]
                 n = np.diff(first)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(n), pa.array(n - np.diff(kept_words)), strings(text, bounds), _intervals(gone, first)],
+                    [part.column("doc_id"), pa.array(n), pa.array(n - np.diff(kept_words)), strings(text, bounds), intervals(gone, first)],
                     ["doc_id", "n_words", "n_removed", "kept", "spans"],
                 )
 
