@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanledger.llm import substring_dedup
+from scanledger.llm import substring_dedup, suffix_dedup
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -14,3 +14,8 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document that repeat a passage of an earlier document."""
     return substring_dedup.passage_digest(_documents(spark, root))
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of every document that repeat a string that starts earlier in the corpus."""
+    return suffix_dedup.suffix_digest(_documents(spark, root))
