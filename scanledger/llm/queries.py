@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanledger.llm import substring_dedup, suffix_dedup
+from scanledger.llm import decontaminate, simhash_dedup, substring_dedup, suffix_dedup
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -19,3 +19,13 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """Bytes of every document that repeat a string that starts earlier in the corpus."""
     return suffix_dedup.suffix_digest(_documents(spark, root))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash_dedup.near_duplicate_groups(_documents(spark, root))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that occur in a benchmark item."""
+    return decontaminate.contamination_report(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
