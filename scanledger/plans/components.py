@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from scanledger.functions import distinct_commands, is_blank
 from scanledger.session import shared_dir
 
-MAX_ROUNDS = 64
-
 
 def _note(c: str) -> F.Column:
     return F.concat(F.lit("n:"), F.col(c))
@@ -102,16 +100,12 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return broken.limit(1).count() == 0
 
 
-def node_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def node_components(edges: DataFrame) -> DataFrame:
     """(node, root): every node of an edge mapped to the smallest node of its connected part."""
     shared_dir(edges.sparkSession)
     current = _normalise(edges).checkpoint()
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
+    while not _is_star_forest(current):
         current = _normalise(_small_star(_normalise(_large_star(current)))).checkpoint()
-    else:
-        raise RuntimeError(f"connected parts did not settle within {max_rounds} rounds")
     # At the fixed point every edge is (root, member).
     roots = current.select(F.col("u").alias("root")).distinct()
     return current.select(F.col("v").alias("node"), F.col("u").alias("root")).unionByName(
