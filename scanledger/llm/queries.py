@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanledger.llm import decontaminate, simhash_dedup, substring_dedup, suffix_dedup
+from scanledger.llm import decontaminate, simhash_dedup, substring_dedup, suffix_dedup, token_shards
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -29,3 +29,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document that occur in a benchmark item."""
     return decontaminate.contamination_report(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document to shard files and summarise what the files hold."""
+    return token_shards.encode_and_verify(_documents(spark, root))
