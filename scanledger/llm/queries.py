@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanledger.llm import decontaminate, simhash_dedup, substring_dedup, suffix_dedup, token_shards
+from scanledger.llm import decontaminate, quality_rules, simhash_dedup, substring_dedup, suffix_dedup, token_shards
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -34,3 +34,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def token_files(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document to shard files and summarise what the files hold."""
     return token_shards.encode_and_verify(_documents(spark, root))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Text measures of every document and whether it is kept."""
+    return quality_rules.quality_report(_documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
