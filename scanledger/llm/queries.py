@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanledger.llm import decontaminate, quality_rules, simhash_dedup, substring_dedup, suffix_dedup, token_shards
+from scanledger.llm import decontaminate, language_id, mixing, quality_rules, simhash_dedup, substring_dedup, suffix_dedup, token_shards
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -39,3 +39,13 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text measures of every document and whether it is kept."""
     return quality_rules.quality_report(_documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    return language_id.held_out_report(_documents(spark, root))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How often each document is taken for the sources to reach their shares."""
+    return mixing.mix_report(_documents(spark, root))
