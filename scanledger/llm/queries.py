@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanledger.llm import decontaminate, language_id, mixing, quality_rules, simhash_dedup, substring_dedup, suffix_dedup, token_shards
+from scanledger.llm import decontaminate, language_id, mixing, pii, quality_rules, simhash_dedup, substring_dedup, suffix_dedup, token_shards
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -49,3 +49,8 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How often each document is taken for the sources to reach their shares."""
     return mixing.mix_report(_documents(spark, root))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data and secrets in every document."""
+    return pii.personal_data_report(_documents(spark, root))
