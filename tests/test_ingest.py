@@ -62,7 +62,8 @@ def _valid(b):
 def test_masking_of_broken_bodies(spark):
     # Made-up request bodies with invented credentials, some cut off mid-value.
     rows = [('{"usuario": "op1", "password": "s3cr3t", "etiqueta": "1"}',), ('{"password": "abc\\"def", "x": [',),
-            ('{"password": 12345}',), ('{"password": "cut-off',)]
+            ('{"password": 12345}',), ('{"password": "cut-off',), ('"{\\"password\\": \\"s3cr3t\\"}"',), ("{'password': 's3cr3t'}",),
+            ("usuario=op1&password=s3cr3t",), ('{"pass\\u0077ord": "s3cr3t"}',), ('[{"password": ["s3cr3t", {"x": "abc"}]}]',)]
     df = spark.createDataFrame(rows, "body string").select(mask_credentials("body").alias("b"))
     masked = [r["b"] for r in df.collect()]
     for secret in ("op1", "s3cr3t", "abc", "12345", "cut-off"):
@@ -113,3 +114,20 @@ def test_ingest_matches_json_model_on_generated_bodies(spark):
         except ValueError:
             want = ("INTERNAL_ERROR", None, None, None)
         assert got[seq] == want, (body, got[seq], want)
+
+
+def test_text_behind_the_body_is_an_error(spark):
+    bodies = ['{"etiqueta":"1"} trailing', '{"etiqueta":"1"}}', '{"etiqueta":"1"}]', '{"etiqueta":"1"}, 2', '1, "c": 2', "", '{"etiqueta":"1"} \n', "[1]", "null"]
+    raw = spark.createDataFrame([(i, None, "scan", "1", "n", b) for i, b in enumerate(bodies)], "seq bigint, ts timestamp_ntz, op string, is_dispatch string, note_id string, body string")
+    got = {r.seq: r.outcome for r in ingest_commands(raw).commands.collect()}
+    assert [got[i] for i in range(len(bodies))] == ["INTERNAL_ERROR"] * 6 + ["OK", "INVALID_REQUEST", "OK"]
+
+
+def test_no_planted_secret_survives_in_broken_text(spark):
+    import random
+
+    # Made-up fragments around an invented secret.
+    rnd = random.Random(6)
+    parts = ['{"', '"password"', ":", '"', "usuario=", "&", "'", "\\", "[", "]", "}", " ", "\n", '"etiqueta": "1000000123"', ",", "s3cr3t", "tipo"]
+    rows = [("".join(rnd.choice(parts) for _ in range(12)) + "s3cr3t" + rnd.choice(parts),) for _ in range(500)]
+    assert all("s3cr3t" not in r.b for r in spark.createDataFrame(rows, "body string").select(mask_credentials("body").alias("b")).collect())

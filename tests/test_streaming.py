@@ -104,3 +104,10 @@ def test_command_stream_ignores_redelivery_in_later_batch(spark, small):
     stream.start(ls.read_stream(spark, folder, "commands", files_per_batch=1), ckpt).awaitTermination()
     assert collections.Counter(spark_rows(stream.outcomes())) == first
     assert collections.Counter(spark_rows(stream.ledger())) == ledger_before
+
+
+def test_streams_read_tables_of_part_files(spark, small):
+    root = tempfile.mkdtemp(prefix="folder-table-")
+    Tables(spark, small).ledger.repartition(3).write.parquet(f"{root}/ledger.parquet")
+    got = collections.Counter(spark_rows(jobs.stream_label_state(spark, root)))
+    assert got and got == collections.Counter(spark_rows(jobs.label_state(spark, small)))
