@@ -1,38 +1,78 @@
 """Running (prefix) aggregates that stay parallel when one key, or no key, holds most rows.
 
 A plain ``Window.partitionBy(key).orderBy(seq)`` frame puts all rows of a key into one task,
-and an unpartitioned window puts the whole table there. Here the ordering column is cut into
-ranges at approximate quantiles. Each (key, range) block is aggregated on its own, a block's
-offset is the aggregate of all earlier blocks of its key (a window over at most ``blocks``
-rows per key), and each row combines its block offset with a window inside its block. A hot
-key is therefore spread over up to ``blocks`` tasks.
+and an unpartitioned window puts the whole table there. Here the rows are cut into blocks,
+consecutive ranges of the ordering column with about ``ROWS_PER_BLOCK`` rows each, so there
+are more blocks the more rows there are. Each (key, block) is aggregated on its own, a block's
+offset is the aggregate of all earlier blocks of its key, and each row combines its block's
+offset with a window inside its block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scanledger.session import shared_dir
+
+ROWS_PER_BLOCK = 1_000_000
+
 _AGGREGATES = {"sum": F.sum, "max": F.max}
 
 
-def _bounds_at_or_below(value: Column, bounds: list[int], lo: int, hi: int) -> Column:
-    """Number of ``bounds`` (sorted) that are <= ``value``, as a binary search of depth
-    log2(len(bounds)) written with plain comparisons."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(value >= F.lit(bounds[mid]), _bounds_at_or_below(value, bounds, mid + 1, hi)).otherwise(
-        _bounds_at_or_below(value, bounds, lo, mid)
-    )
+def with_blocks(df: DataFrame, order_col: str, blocks: int | None = None) -> tuple[DataFrame, int]:
+    """``df`` with ``_block``, numbered along ``order_col``, and the number of blocks.
+
+    Rows with equal ``order_col`` share a block. The result is checkpointed: ranges come from a
+    sample, so a recomputed row could otherwise land in another block than its neighbours.
+    """
+    shared_dir(df.sparkSession)
+    if blocks is None:
+        df = df.checkpoint()
+        blocks = max(1, -(-df.count() // ROWS_PER_BLOCK))
+        if blocks == 1:
+            return df.withColumn("_block", F.lit(0)), 1
+    ranged = df.repartitionByRange(blocks, order_col).withColumn("_block", F.spark_partition_id())
+    return ranged.checkpoint(), blocks
 
 
-def _range_bucket(df: DataFrame, order_col: str, blocks: int) -> Column:
-    probs = [i / blocks for i in range(1, blocks)]
-    bounds = sorted({int(b) for b in df.approxQuantile(order_col, probs, 0.01) if b is not None}) if probs else []
-    return _bounds_at_or_below(F.col(order_col), bounds, 0, len(bounds))
+def running_in_blocks(
+    df: DataFrame,
+    blocks: int,
+    order: Sequence[str],
+    value_col: str,
+    out_col: str,
+    how: str = "sum",
+    keys: Sequence[str] = (),
+    inclusive: bool = True,
+) -> DataFrame:
+    """The running aggregate of ``running_aggregate`` over rows that already have a ``_block``."""
+    agg, keys = _AGGREGATES[how], list(keys)
+    block_keys = [*keys, "_block"]
+    inside = Window.partitionBy(*block_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    out = df.withColumn("_inside", agg(value_col).over(inside))
+    if blocks == 1:
+        combined = F.coalesce("_inside", F.lit(0)) if how == "sum" else F.col("_inside")
+        return out.withColumn(out_col, combined).drop("_inside")
+    totals = df.groupBy(*block_keys).agg(agg(value_col).alias("_total"))
+    if blocks > ROWS_PER_BLOCK:
+        # So many blocks that a key's totals are themselves too many for one task.
+        outer, n = with_blocks(totals.withColumnRenamed("_block", "_inner"), "_inner", -(-blocks // ROWS_PER_BLOCK))
+        offsets = running_in_blocks(outer, n, ["_inner"], "_total", "_earlier", how, keys, inclusive=False)
+        offsets = offsets.drop("_block").withColumnsRenamed({"_inner": "_block", "_earlier": "_offset"})
+    else:
+        earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.withColumn("_offset", agg("_total").over(earlier))
+    # Null-safe on the keys: rows whose key is null form one group of their own.
+    offsets = offsets.select(*[F.col(k).alias(f"_o_{k}") for k in block_keys], "_offset")
+    joined = out.join(offsets, [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in block_keys], "left")
+    if how == "sum":
+        combined = F.coalesce("_offset", F.lit(0)) + F.coalesce("_inside", F.lit(0))
+    else:
+        combined = F.greatest("_offset", "_inside")
+    return joined.withColumn(out_col, combined).drop("_inside", "_offset", *[f"_o_{k}" for k in block_keys])
 
 
 def running_aggregate(
@@ -43,33 +83,21 @@ def running_aggregate(
     how: str = "sum",
     keys: Sequence[str] = (),
     inclusive: bool = True,
-    blocks: int = 64,
+    blocks: int | None = None,
     tie_col: str | None = None,
 ) -> DataFrame:
     """Add ``out_col``: ``how`` ('sum' or 'max') of ``value_col`` over the rows of the same
     ``keys`` whose ``order_col`` is lower (and, if ``inclusive``, the row itself).
 
     ``order_col`` (with ``tie_col`` when given) must be unique within a key for the frame to
-    be well defined; rows tied on ``order_col`` always share a block. Without rows before it,
-    a row gets 0 for a sum and null for a max.
+    be well defined. Without rows before it, a row gets 0 for a sum and null for a max.
+    ``blocks`` fixes the number of blocks instead of deriving it from the row count.
     """
-    agg = _AGGREGATES[how]
-    keys = list(keys)
-    staged = df.withColumn("_block", _range_bucket(df, order_col, blocks))
-    block_keys = [*keys, "_block"]
-    totals = staged.groupBy(*block_keys).agg(agg(value_col).alias("_block_total"))
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*block_keys, agg("_block_total").over(earlier).alias("_offset"))
-    end = 0 if inclusive else -1
+    staged, blocks = with_blocks(df, order_col, blocks)
     order = [order_col] if tie_col is None else [order_col, tie_col]
-    inside = Window.partitionBy(*block_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    with_inside = staged.withColumn("_inside", agg(value_col).over(inside))
-    # Null-safe on the keys: rows whose key is null form one group of their own.
-    renamed = offsets.select(*[F.col(k).alias(f"_o_{k}") for k in block_keys], "_offset")
-    cond = [with_inside[k].eqNullSafe(renamed[f"_o_{k}"]) for k in block_keys]
-    joined = with_inside.join(renamed, cond, "left").drop(*[f"_o_{k}" for k in block_keys])
-    if how == "sum":
-        combined = F.coalesce("_offset", F.lit(0)) + F.coalesce("_inside", F.lit(0))
-    else:
-        combined = F.greatest("_offset", "_inside")
-    return joined.withColumn(out_col, combined).drop("_block", "_inside", "_offset")
+    return running_in_blocks(staged, blocks, order, value_col, out_col, how, keys, inclusive).drop("_block")
+
+
+def row_positions(df: DataFrame, order_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: 1, 2, ... over all rows by ``order_col``, whose values are unique."""
+    return running_aggregate(df.withColumn("_one", F.lit(1)), order_col, "_one", out_col).drop("_one")

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scanledger.operators.running import row_positions
 from scanledger.sources.tables import SCHEMAS, table_path
 
 # Source relation and column names of the operational databases, per table of ours:
@@ -21,7 +22,7 @@ OPERATIONAL_NAMES: dict[str, tuple[str, dict[str, str]]] = {
     "ledger": ("aux_expedicion", {
         "scan_id": "id", "is_dispatch": "es_despacho", "note_id": "remito_id", "note_no": "remito_n",
         "label": "etiqueta", "line_id": "itemremito_id", "product_id": "producto_id", "product_name": "producto_n",
-        "scanned_at": "fechahora", "migrated": "migrado", "seq": "seq",
+        "scanned_at": "fechahora", "migrated": "migrado",
     }),
     "note_items": ("vp_itemremito", {
         "note_id": "remito_id", "note_no": "remito_n", "customer_id": "cliente_id", "customer_name": "cliente_n",
@@ -29,20 +30,28 @@ OPERATIONAL_NAMES: dict[str, tuple[str, dict[str, str]]] = {
     }),
     "note_lines": ("v_itemegresoinventario", {
         "line_id": "id", "note_id": "placeowner_id", "product_id": "referenciatipo_id", "quantity": "cantidad2_cantidad",
-        "note_no": "numerodocumento", "customer_name": "nombredestinatariotr", "line_pos": "line_pos",
+        "note_no": "numerodocumento", "customer_name": "nombredestinatariotr",
     }),
     "products": ("v_producto", {"product_id": "id", "ext_id": "boextension_id"}),
     "product_ext": ("v_ud_producto", {"ext_id": "id", "description": "descripcionapp"}),
     "label_master": ("etiquetas_expedicion", {
         "label": "numero", "family": "tipo", "product_id": "producto_id", "product_name": "producto_n",
-        "final_control": "control_final", "candidate_pos": "candidate_pos",
+        "final_control": "control_final",
     }),
     "label_catalog": ("vp_etiquetas", {
         "label": "numero", "family": "tipo", "product_id": "producto_id", "product_name": "producto_n",
-        "candidate_pos": "candidate_pos",
     }),
 }
 
+# The databases store no position for ledger rows, lines and candidates. Ours is the rank of a
+# row among those with the same keys: (column, keys, order).
+POSITIONS: dict[str, tuple[str, list[str], list[str]]] = {
+    "ledger": ("seq", [], ["scan_id"]),
+    "note_lines": ("line_pos", ["note_id"], ["line_id"]),
+    "label_master": ("candidate_pos", ["label", "family"], ["product_id", "product_name"]),
+    "label_catalog": ("candidate_pos", ["label", "family"], ["product_id", "product_name"]),
+}
+
 SOURCE_TABLES = list(OPERATIONAL_NAMES)
 
 
@@ -64,9 +73,20 @@ class JdbcSource:
 
 
 def typed(df: DataFrame, name: str, columns: dict[str, str]) -> DataFrame:
-    """Rename source columns to ours and cast to the declared schema (label text included)."""
-    fields = [f.split(" ", 1) for f in SCHEMAS[name].split(", ")]
-    return df.select(*[F.col(columns.get(c, c)).cast(t).alias(c) for c, t in fields])
+    """Rename source columns to ours and cast to the declared schema (label text included).
+
+    A position column that the source lacks is ranked from the columns it has.
+    """
+    types = dict(f.split(" ", 1) for f in SCHEMAS[name].split(", "))
+    position, keys, order = POSITIONS.get(name, (None, [], []))
+    missing = position if position and columns.get(position, position) not in df.columns else None
+    out = df.select(*[F.col(columns.get(c, c)).cast(t).alias(c) for c, t in types.items() if c != missing])
+    if missing and keys:
+        ranked = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+        out = out.withColumn(missing, F.row_number().over(ranked))
+    elif missing:
+        out = row_positions(out, order[0], missing)
+    return out.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])
 
 
 def load_from_jdbc(spark: SparkSession, main: JdbcSource, labels: JdbcSource) -> dict[str, DataFrame]:

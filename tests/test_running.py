@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from scanledger.operators import running
 from scanledger.operators.running import running_aggregate
 
 
@@ -46,3 +47,16 @@ def test_global_running_max_is_spread_over_blocks(spark):
         v = (seq * 7919) % 1000
         best = v if best is None else max(best, v)
         assert result[seq] == best
+
+
+def test_more_rows_give_more_blocks(spark, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_BLOCK", 100)
+    assert [running.with_blocks(spark.range(n), "id")[1] for n in (50, 1_000, 5_000)] == [1, 10, 50]
+
+
+def test_block_totals_are_split_when_there_are_many(spark, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_BLOCK", 4)
+    rows = [(i % 3 and "hot", i, i % 5) for i in range(120)]
+    df = spark.createDataFrame([(str(k), i, v) for k, i, v in rows], "k string, seq long, v long")
+    got = {r["seq"]: r["r"] for r in running_aggregate(df, "seq", "v", "r", keys=["k"]).collect()}
+    assert got == {i: sum(v2 for k2, j, v2 in rows if k2 == k and j <= i) for k, i, _ in rows}
