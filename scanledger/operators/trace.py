@@ -41,33 +41,43 @@ def catalog_pairs(label_catalog: DataFrame) -> DataFrame:
     )
 
 
-def label_history(label_catalog: DataFrame, ledger: DataFrame, note_lines: DataFrame) -> DataFrame:
-    """Every catalog label and family with each of its movements and that movement's line.
+def _movements(ledger: DataFrame) -> DataFrame:
+    """Ledger rows as movements of a (label, family), the family read off the product name."""
+    return ledger.select(
+        "label", derived_family("product_name").alias("family"), "scan_id", "is_dispatch", "scanned_at", "seq", "line_id"
+    )
+
+
+def _with_line_details(moves: DataFrame, note_lines: DataFrame) -> DataFrame:
+    """Add the note, number and customer of each movement's line; orphans carry nulls.
 
-    A movement belongs to a family by the prefix of its product name. Note, number and
-    customer come from the line the row was counted on; orphans carry nulls.
+    Orphans stay out of the join: their null line_id would otherwise be one hot join key.
     """
-    moves = ledger.select(
-        "label",
-        derived_family("product_name").alias("family"),
-        "scan_id",
-        "is_dispatch",
-        "scanned_at",
-        "seq",
-        "line_id",
-    )
     lines = note_lines.select("line_id", "note_id", "note_no", "customer_name")
+    placed = moves.filter(F.col("line_id").isNotNull()).join(lines, "line_id", "left")
+    return placed.unionByName(moves.filter(F.col("line_id").isNull()), allowMissingColumns=True)
+
+
+def _per_catalog_pair(label_catalog: DataFrame, moves: DataFrame) -> DataFrame:
     return (
         catalog_pairs(label_catalog)
         .join(moves, ["label", "family"], "left")
-        .join(lines, "line_id", "left")
         .select("label", "family", "product_name", *MOVEMENT_COLUMNS)
     )
 
 
+def label_history(label_catalog: DataFrame, ledger: DataFrame, note_lines: DataFrame) -> DataFrame:
+    """Every catalog label and family with each of its movements and that movement's line."""
+    return _per_catalog_pair(label_catalog, _with_line_details(_movements(ledger), note_lines))
+
+
 def last_movement(label_catalog: DataFrame, ledger: DataFrame, note_lines: DataFrame) -> DataFrame:
-    """Newest movement per catalog label and family; unmoved pairs keep null movement columns."""
-    return top_one(label_history(label_catalog, ledger, note_lines), ["label", "family"], newest_first())
+    """Newest movement per catalog label and family; unmoved pairs keep null movement columns.
+
+    The ledger is cut to one row per label and family before it meets another table.
+    """
+    newest = top_one(_movements(ledger), ["label", "family"], newest_first())
+    return _per_catalog_pair(label_catalog, _with_line_details(newest, note_lines))
 
 
 def answer_status(
