@@ -35,11 +35,12 @@ def scan_commands(commands: DataFrame, is_dispatch: bool | None = None) -> DataF
 
 
 def _candidate_order() -> Column:
-    """Candidate rank key: candidate_pos, then product_id (nulls last), then the rest for ties."""
+    """Candidate rank key: candidate_pos, product_id, product_name (nulls last), then final_control."""
     return F.struct(
         F.col("candidate_pos").alias("candidate_pos"),
         F.col("product_id").isNull().alias("_pid_null"),
         F.col("product_id").alias("product_id"),
+        F.col("product_name").isNull().alias("_name_null"),
         F.col("product_name").alias("product_name"),
         F.col("final_control").alias("final_control"),
     )
