@@ -302,33 +302,25 @@ def command_components(spark: SparkSession, root: str) -> DataFrame:
     return components.command_components(t.commands, t.ledger, t.note_lines)
 
 
-def run_replay(spark: SparkSession, root: str, epoch_commands: int | None = None) -> replay.ReplayResult:
-    """Replay the command log of ``root`` and store the new ledger next to the epoch outputs.
-
-    The epoch size (commands replayed per pass) comes from the argument, else from the session
-    setting ``scanledger.replay.epochCommands``, else ``replay.DEFAULT_EPOCH_COMMANDS``.
-    """
-    if epoch_commands is None:
-        epoch_commands = int(spark.conf.get("scanledger.replay.epochCommands", str(replay.DEFAULT_EPOCH_COMMANDS)))
+def run_replay(spark: SparkSession, root: str, blocks: int | None = None) -> replay.ReplayResult:
+    """Replay the command log of ``root``; its outcomes and changes are stored, its ledger is not."""
     t = Tables(spark, root)
-    location = new_location(spark, "replay")
-    result = replay.replay_commands(
-        spark, t.commands, *_scan_inputs(t), epoch_commands=epoch_commands, location=f"{location}/epochs"
-    )
-    ledger.write_ledger(result.ledger, f"{location}/ledger")
-    return replay.ReplayResult(result.outcomes, result.changes, spark.read.parquet(f"{location}/ledger"))
+    return replay.replay_commands(spark, t.commands, *_scan_inputs(t), blocks=blocks)
 
 
 def replay_commands(spark: SparkSession, root: str) -> DataFrame:
-    return run_replay(spark, root).outcomes
+    """Replay the command log and store the ledger it leaves; returns the outcomes."""
+    result = run_replay(spark, root)
+    ledger.write_ledger(result.ledger, f"{new_location(spark, 'replayed')}/ledger")
+    return result.outcomes
 
 
 def explain_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return outcomes.explain_outcomes(replay_commands(spark, root), outcomes.message_table(spark))
+    return outcomes.explain_outcomes(run_replay(spark, root).outcomes, outcomes.message_table(spark))
 
 
 def outcome_summary(spark: SparkSession, root: str) -> DataFrame:
-    return outcomes.outcome_summary(replay_commands(spark, root))
+    return outcomes.outcome_summary(run_replay(spark, root).outcomes)
 
 
 def merge_ledger_changes(spark: SparkSession, root: str) -> DataFrame:

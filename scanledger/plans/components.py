@@ -1,7 +1,7 @@
 """Split the command log into parts that can be replayed independently.
 
 Nodes are note ids and labels. A command with a non-blank label links its note to its label;
-a purge links its note to the label of every ledger row of that note; a ledger row counted on
+a purge links its note to every non-blank label with a ledger row on that note; a ledger row counted on
 another note's line links the two notes. Commands affect one another only through these
 links (label state, duplicates, line counts, purges), so each connected part can be replayed
 on its own, in parallel with the others.
@@ -55,7 +55,7 @@ def command_edges(
     cmds = distinct_commands(commands)
     scans = cmds.filter(~is_blank("label")).select(_note("note_id").alias("a"), _label("label").alias("b"))
     purged = cmds.filter(F.col("op") == "purge").select("note_id").distinct()
-    purges = ledger.join(purged, "note_id").select(_note("note_id").alias("a"), _label("label").alias("b"))
+    purges = ledger.filter(~is_blank("label")).join(purged, "note_id").select(_note("note_id").alias("a"), _label("label").alias("b"))
     if foreign is None:
         foreign = foreign_line_links(ledger, note_lines)
     links = scans.unionByName(purges).unionByName(foreign)

@@ -24,10 +24,10 @@ def model_small(small):
     return m.run(), m.ledger
 
 
-@pytest.mark.parametrize("epoch_commands", [10_000_000, 60])
-def test_replay_matches_sequential_model(spark, small, model_small, epoch_commands):
+@pytest.mark.parametrize("blocks", [None, 5])
+def test_replay_matches_sequential_model(spark, small, model_small, blocks):
     want_out, want_ledger = model_small
-    result = jobs.run_replay(spark, small, epoch_commands=epoch_commands)
+    result = jobs.run_replay(spark, small, blocks=blocks)
     got = collections.Counter(spark_rows(result.outcomes.select(*REPLAY_COLUMNS)))
     assert got == _rows(want_out, REPLAY_COLUMNS)
     got_ledger = collections.Counter(spark_rows(result.ledger.select(*LEDGER_COLUMNS)))
@@ -62,7 +62,7 @@ def _union_find_components(root):
             union(("n", c["note_id"]), ("l", c["label"]))
         if c["op"] == "purge":
             for r in m.ledger:
-                if r["note_id"] == c["note_id"]:
+                if r["note_id"] == c["note_id"] and r["label"]:
                     union(("n", c["note_id"]), ("l", r["label"]))
     owner = {ln["line_id"]: ln["note_id"] for ln in m.lines}
     for r in m.ledger:
@@ -121,6 +121,6 @@ def test_outcome_reports(spark, small, model_small):
 def test_replay_matches_sequential_model_on_odd_tables(spark, odd):
     model = Model(odd)
     want_out = model.run()
-    result = jobs.run_replay(spark, odd, epoch_commands=1_000)
+    result = jobs.run_replay(spark, odd, blocks=3)
     assert collections.Counter(spark_rows(result.outcomes.select(*REPLAY_COLUMNS))) == _rows(want_out, REPLAY_COLUMNS)
     assert collections.Counter(spark_rows(result.ledger.select(*LEDGER_COLUMNS))) == _rows(model.ledger, LEDGER_COLUMNS)

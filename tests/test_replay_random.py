@@ -1,4 +1,4 @@
-"""Random small worlds: the per-part replay engine and the Spark replay against the model.
+"""Random small worlds: the replay against the sequential model.
 
 Labels, notes and times are made up; the generator mixes in the odd cases on purpose.
 """
@@ -11,14 +11,13 @@ import random
 import tempfile
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from scanledger import jobs
-from scanledger.plans.replay import PartReplay
 from scanledger.sources.tables import SCHEMAS
 from tests.oracle import _norm, spark_rows
-from tests.sequential_model import Model, _half_up
+from tests.sequential_model import Model
 
 T0 = dt.datetime(2025, 9, 1)
 COLUMNS = ["seq", "op", "is_dispatch", "note_id", "label", "outcome", "line_id", "product_id",
@@ -61,58 +60,50 @@ def world(seed):
     return t
 
 
-def one_part_inputs(t, model):
-    """Everything as a single part, shaped like the engine's input records."""
-    recs = []
-    for c in model.commands:
-        recs.append(dict(kind="cmd", stamp=model.stamp[c["seq"]], **c))
-    for r in t["ledger"]:
-        recs.append(dict(kind="row", **r))
-    for ln in t["note_lines"]:
-        vis = ln["line_id"] in model.visible
-        recs.append(dict(kind="line", line_id=ln["line_id"], note_id=ln["note_id"], product_id=ln["product_id"],
-                         line_pos=ln["line_pos"], visible=vis, expected=_half_up(ln["quantity"]),
-                         qnull=ln["quantity"] is None,
-                         open_d=sum(1 for r in t["ledger"] if r["line_id"] == ln["line_id"] and r["is_dispatch"] is True),
-                         open_r=sum(1 for r in t["ledger"] if r["line_id"] == ln["line_id"] and r["is_dispatch"] is False)))
-    orph = collections.Counter(r["note_id"] for r in t["ledger"] if r["line_id"] is None)
-    for note, n in orph.items():
-        recs.append(dict(kind="orph", note_id=note, orphans=n))
-    for m in t["label_master"]:
-        recs.append(dict(kind="cand", **m))
-    return recs
-
-
-@pytest.mark.parametrize("seed", range(300))
-def test_part_engine_matches_model(seed):
-    t = world(seed)
-    model = Model(tables=t)
-    want = model.run()
-    engine = Model(tables=t)
-    got = [r for r in PartReplay(one_part_inputs(t, engine)).run() if r["kind"] == "out"]
-    key = lambda r: r["seq"]
-    assert [tuple(r.get(c) for c in COLUMNS) for r in sorted(got, key=key)] == \
-        [tuple(r[c] for c in COLUMNS) for r in sorted(want, key=key)]
+def many_worlds(seeds):
+    """Worlds side by side in one set of tables: ids carry the world's number and the worlds'
+    commands take turns, so none can affect another."""
+    merged = {name: [] for name in SCHEMAS}
+    seeds = list(seeds)
+    for i, seed in enumerate(seeds):
+        for name, rows in world(seed).items():
+            for row in rows:
+                row = dict(row)
+                for key in ("note_id", "line_id", "label", "product_id", "ext_id", "scan_id"):
+                    if row.get(key):
+                        row[key] = f"{row[key]}/{i}"
+                if "seq" in row:
+                    row["seq"] = row["seq"] * len(seeds) + i
+                merged[name].append(row)
+    return merged
 
 
-@pytest.mark.parametrize("seed,epoch", [(7, 5), (11, 1_000_000), (23, 3)])
-def test_spark_replay_matches_model_on_random_world(spark, seed, epoch):
-    t = world(seed)
+def assert_replay_matches_model(spark, t, blocks):
     folder = os.path.join(tempfile.mkdtemp(prefix="world-"), "tables")
     for name, rows in t.items():
         spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(os.path.join(folder, f"{name}.parquet"))
     model = Model(tables=t)
-    want = model.run()
-    result = jobs.run_replay(spark, folder, epoch_commands=epoch)
+    want = collections.Counter(tuple(_norm(r[c]) for c in COLUMNS) for r in model.run())
+    result = jobs.run_replay(spark, folder, blocks=blocks)
     got = collections.Counter(spark_rows(result.outcomes.select(*COLUMNS)))
-    assert got == collections.Counter(tuple(_norm(r[c]) for c in COLUMNS) for r in want)
+    assert got == want, (sorted((got - want), key=str)[:4], sorted((want - got), key=str)[:4])
     ledger_cols = ["scan_id", "is_dispatch", "note_id", "label", "line_id", "scanned_at", "migrated", "seq"]
     assert collections.Counter(spark_rows(result.ledger.select(*ledger_cols))) == collections.Counter(
         tuple(_norm(r[c]) for c in ledger_cols) for r in model.ledger
     )
 
 
-@settings(max_examples=200, deadline=None)
+@pytest.mark.parametrize("blocks", [None, 4])
+def test_replay_matches_model_on_300_random_worlds(spark, blocks):
+    assert_replay_matches_model(spark, many_worlds(range(300)), blocks)
+
+
+@pytest.mark.parametrize("seed,blocks", [(7, 5), (11, None), (23, 3)])
+def test_replay_matches_model_on_a_single_world(spark, seed, blocks):
+    assert_replay_matches_model(spark, world(seed), blocks)
+
+
+@settings(max_examples=2, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.integers(min_value=300, max_value=2**31))
-def test_part_engine_matches_model_for_any_world(seed):
-    test_part_engine_matches_model(seed)
+def test_replay_matches_model_for_any_worlds(spark, seed):
+    assert_replay_matches_model(spark, many_worlds(range(seed, seed + 100)), None)
