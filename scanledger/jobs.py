@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanledger.operators import analytics, ledger, notes, quality, trace, validate
+from scanledger.operators import analytics, ledger, notes, quality, stock, trace, validate
 from scanledger.operators import reconcile as rec
 from scanledger.plans import components, outcomes, replay
 from scanledger.session import new_location
@@ -407,3 +407,23 @@ def label_round_trips(spark: SparkSession, root: str) -> DataFrame:
 def customer_return_rate(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return analytics.customer_return_rate(t.ledger, t.note_items)
+
+
+def failed_units_in_field(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stock.failed_units_in_field(t.label_master, t.ledger, t.note_lines)
+
+
+def product_shortages(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stock.product_shortages(t.note_items, *_lines(t), t.label_master)
+
+
+def units_out_by_day(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stock.units_out_by_day(t.ledger, t.note_items)
+
+
+def note_dwell_time(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stock.note_dwell_time(t.ledger, t.commands, run_replay(spark, root).outcomes)
