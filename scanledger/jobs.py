@@ -255,40 +255,36 @@ def allocate_lines(spark: SparkSession, root: str) -> DataFrame:
     return validate.allocate_lines(t.commands, *_scan_inputs(t))
 
 
-def _store(spark: SparkSession, update: ledger.LedgerUpdate, name: str) -> DataFrame:
-    """Write the new ledger and its changes to fresh locations; return the stored ledger."""
-    path = new_location(spark, name)
-    ledger.write_ledger(update.ledger, f"{path}/ledger")
+def _store(spark: SparkSession, base: DataFrame, update: ledger.LedgerUpdate, path: str) -> DataFrame:
+    """Write the changes, then the ledger they lead to, built from the stored changes so that
+    what found them runs once; return the stored ledger."""
     update.changes.write.parquet(f"{path}/changes")
+    changes = spark.read.parquet(f"{path}/changes")
+    ledger.write_ledger(ledger.merge_ledger_changes(base, changes), f"{path}/ledger")
     return spark.read.parquet(f"{path}/ledger")
 
 
 def append_scans(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return _store(spark, ledger.append_scans(t.commands, *_scan_inputs(t)), "append_scans")
+    return _store(spark, t.ledger, ledger.append_scans(t.commands, *_scan_inputs(t)), new_location(spark, "append_scans"))
 
 
 def delete_latest_scan(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return _store(spark, ledger.delete_latest_scan(t.commands, t.ledger), "delete_latest_scan")
+    return _store(spark, t.ledger, ledger.delete_latest_scan(t.commands, t.ledger), new_location(spark, "delete_latest_scan"))
 
 
 def purge_notes(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     path = new_location(spark, "purge_notes")
     ledger.purge_outcomes(t.commands).write.parquet(f"{path}/outcomes")
-    update = ledger.purge_notes(t.commands, t.ledger)
-    ledger.write_ledger(update.ledger, f"{path}/ledger")
-    update.changes.write.parquet(f"{path}/changes")
-    return spark.read.parquet(f"{path}/ledger")
+    return _store(spark, t.ledger, ledger.purge_notes(t.commands, t.ledger), path)
 
 
 def undo_scans(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     outcomes, update = ledger.undo_scans(t.commands, *_scan_inputs(t))
-    path = new_location(spark, "undo_scans")
-    ledger.write_ledger(update.ledger, f"{path}/ledger")
-    update.changes.write.parquet(f"{path}/changes")
+    _store(spark, t.ledger, update, new_location(spark, "undo_scans"))
     return outcomes
 
 
