@@ -9,16 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanledger.operators import analytics, ledger, notes, quality, stock, trace, validate
+from scanledger.operators import analytics, ledger, notes, quality, repair, stock, trace, validate
 from scanledger.operators import reconcile as rec
-from scanledger.plans import components, outcomes, replay
+from scanledger.plans import components, outcomes, replay, requests
 from scanledger.session import new_location
 from scanledger.sources import Tables
 from scanledger.sources import load
 from scanledger.sources.ingest import ingest_commands as ingest_raw
 from scanledger.streaming import command_streams as cs
 from scanledger.streaming import ledger_streams as ls
+from scanledger.streaming import live_views
 from scanledger.sources.ledger_store import LedgerStore
+from scanledger.sources.write_back import net_changes
 
 
 def _lines(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
@@ -380,10 +382,10 @@ def stream_ingest_commands(spark: SparkSession, root: str) -> DataFrame:
     return cs.current_ingested(spark, out)
 
 
-def _command_stream(spark: SparkSession, root: str) -> cs.CommandStream:
+def _command_stream(spark: SparkSession, root: str, kind: type[cs.CommandStream] = cs.CommandStream) -> cs.CommandStream:
     t = Tables(spark, root)
     out, ckpt = _stream_folders(spark, "stream_commands")
-    stream = cs.CommandStream(spark, out, t.ledger, t.label_master, t.note_lines, t.products, t.product_ext)
+    stream = kind(spark, out, *_scan_inputs(t))
     stream.start(ls.read_stream(spark, root, "commands"), ckpt).awaitTermination()
     return stream
 
@@ -396,6 +398,36 @@ def stream_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     return _command_stream(spark, root).outcome_counts()
 
 
+def live_note_progress(spark: SparkSession, root: str) -> DataFrame:
+    return _command_stream(spark, root, live_views.NoteProgress).current()
+
+
+def live_label_state(spark: SparkSession, root: str) -> DataFrame:
+    return _command_stream(spark, root, live_views.LabelStates).current()
+
+
+def answer_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every raw request; the ledger left and the rejected requests are stored beside."""
+    t = Tables(spark, root)
+    return requests.answer_requests(spark, t.raw_commands, *_scan_inputs(t)).answers
+
+
+def write_back_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows to insert into and delete from the operational ledger after a replay of the log;
+    ``sources.write_back.write_back`` applies them to the database."""
+    return net_changes(run_replay(spark, root).changes)
+
+
+def place_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Lines for the orphan scans; the ledger repaired with them is stored beside."""
+    t = Tables(spark, root)
+    path = new_location(spark, "place_orphans")
+    repair.place_orphans(t.ledger, t.note_lines, t.products, t.product_ext).write.parquet(f"{path}/placed")
+    placed = spark.read.parquet(f"{path}/placed")
+    ledger.write_ledger(repair.repaired_ledger(t.ledger, placed), f"{path}/ledger")
+    return placed
+
+
 def label_round_trips(spark: SparkSession, root: str) -> DataFrame:
     return trace.label_round_trips(Tables(spark, root).ledger)
 

@@ -7,9 +7,12 @@ import tempfile
 import duckdb
 
 from scanledger import jobs
+from scanledger.operators import trace
+from scanledger.operators import reconcile as rec
 from scanledger.sources import Tables
 from scanledger.streaming import command_streams as cs
 from scanledger.streaming import ledger_streams as ls
+from scanledger.streaming import live_views
 from tests.oracle import spark_rows
 
 
@@ -72,16 +75,26 @@ def test_ingest_stream_equals_batch(spark, odd):
     _same(jobs.ingest_commands(spark, odd), cs.current_ingested(spark, out))
 
 
+class _Everything(live_views.NoteProgress, live_views.LabelStates):
+    """Both live views in one run of the stream."""
+
+    def views(self, ledger, changes):
+        return live_views.NoteProgress.views(self, ledger, changes) | live_views.LabelStates.views(self, ledger, changes)
+
+
 def test_command_stream_equals_replay(spark, small):
     t = Tables(spark, small)
     holder = {}
 
     def start(stream, out, ckpt):
-        holder["s"] = cs.CommandStream(spark, out, t.ledger, t.label_master, t.note_lines, t.products, t.product_ext)
+        holder["s"] = _Everything(spark, out, t.ledger, t.label_master, t.note_lines, t.products, t.product_ext, snapshot_every=3)
         return holder["s"].start(stream, ckpt)
 
     _run_twice(spark, small, "commands", start)
     replayed = jobs.run_replay(spark, small)
+    assert list(holder["s"].log.complete("ledger")) == [2]
+    _same(rec.reconcile(t.note_lines, t.products, t.product_ext, replayed.ledger), live_views.NoteProgress.current(holder["s"]))
+    _same(trace.label_state(replayed.ledger), live_views.LabelStates.current(holder["s"]))
     _same(replayed.outcomes, holder["s"].outcomes())
     _same(replayed.ledger, holder["s"].ledger())
     _same(jobs.outcome_summary(spark, small), holder["s"].outcome_counts())
