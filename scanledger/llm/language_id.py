@@ -110,11 +110,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, centroids: int = CENTROIDS) -> Centroids:
     """Learn from up to ``texts_per_language`` texts of each ``lang``, chosen by a hash of doc_id.
 
-    Rows without lang or text are left out.
+    Rows without lang or text are left out, and repeated rows count once. The choice is made on
+    hashes alone, so only the chosen texts are ever moved.
     """
-    usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", F.col("lang").cast("string").alias("lang"), "text")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")))
-    chosen = usable.withColumn("rank", rank).where(F.col("rank") <= texts_per_language)
+    usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(
+        F.col("lang").cast("string").alias("lang"), "text", F.struct(F.xxhash64("doc_id"), F.xxhash64("text")).alias("key")
+    )
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    last = usable.select("lang", "key").withColumn("rank", rank).where(F.col("rank") <= texts_per_language)
+    # One row per language, as the model itself has.
+    last = F.broadcast(last.groupBy("lang").agg(F.max("key").alias("last")))
+    chosen = usable.join(last, "lang").where("key <= last").dropDuplicates(["lang", "key"])
     rows = sorted(map(tuple, chosen.select("lang", "text").mapInArrow(_count, "lang string, counts binary").collect()))
     counts = np.array([np.frombuffer(c, np.float32) for _, c in rows], np.float32).reshape(-1, DIMENSIONS)
     return Centroids.learn([name for name, _ in rows], counts, centroids)
