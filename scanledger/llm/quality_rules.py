@@ -3,9 +3,10 @@
 A rule rejects a document when one of its measures is above a cutoff. A labelled holdout shows how
 many good documents each possible cutoff would reject. A cutoff may be used only if an exact
 binomial test says, for its own stratum (language), that it rejects at most ``RISK`` of the good
-documents; the allowed error of all tests together is ``ERROR``, shared equally (Bonferroni). Of
-the cutoffs that pass, each rule takes the one that rejects the most bad documents beyond the good
-ones. Everything runs as Spark expressions, with no Python on the executors.
+documents. Each rule tests its cutoffs from the loosest to the tightest and stops at the first that
+fails, so the allowed error ``ERROR`` is shared among rules and strata only (Bonferroni), not among
+cutoffs. Of the cutoffs that pass, each rule takes the one that rejects the most bad documents
+beyond the good ones. Everything runs as Spark expressions, with no Python on the executors.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from scanledger.llm.repeats import identified
 from scanledger.llm.storage import materialize
 
-RISK = 0.001
+# With 4 strata, 0.01 can be shown with 600 good documents in a stratum, 0.001 only with 6,000.
+RISK = 0.01
 ERROR = 0.05
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -101,7 +103,8 @@ def set_cutoffs(measures: DataFrame, labels: DataFrame, risk: float = RISK, erro
         "stratum", "rule", "above", F.get("cutoffs", F.col("above") - 1).alias("cutoff"), F.sum("good").over(each).alias("good"),
         F.sum("good").over(higher).alias("wrong"), F.sum("bad").over(higher).alias("caught"),
     )
-    tests = measures.select("stratum").distinct().count() * sum(len(cutoffs) for _, cutoffs in RULES.values())
+    # A tighter cutoff never rejects fewer good documents, so all that pass come before the first that fails.
+    tests = measures.select("stratum").distinct().count() * len(RULES)
     allowed = sums.where((F.col("above") > 0) & (F.col("wrong") < F.col("good") * risk) & (F.col("caught") > F.col("wrong")))
     return (
         allowed.where(_chance_of_fewer(risk) * tests <= error)

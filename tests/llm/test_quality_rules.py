@@ -46,6 +46,16 @@ def test_cutoffs_respect_the_risk(spark):
     assert [(r.stratum, r.rule, r.cutoff) for r in found] == [("a", "symbols", 0.5)]
 
 
+def test_a_few_thousand_labels_set_cutoffs(spark):
+    # Made-up measures: four strata of 1,000 labels each, in which symbols tell bad from good.
+    rows = [(i, i, 0, "abcd"[i % 4], 100, 600, 0 if i % 5 else 60, 10, 0, 0) for i in range(4000)]
+    measures = spark.createDataFrame(rows, "doc_id bigint, doc bigint, tag int, stratum string, n_words bigint, word_chars bigint, n_symbols bigint, n_lines bigint, n_dup_lines bigint, n_repeat_words bigint")
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(4000)], "doc_id bigint, quality int")
+    found = quality_rules.set_cutoffs(measures, labels)
+    assert sorted((r.stratum, r.rule) for r in found.collect()) == [(s, "symbols") for s in "abcd"]
+    assert quality_rules.judge(measures, found).where("kept").count() == 3200
+
+
 def test_binomial_chance_is_exact(spark):
     for good, wrong, risk in ((100, 0, 0.01), (5000, 3, 0.001), (200_000, 150, 0.001)):
         got = spark.createDataFrame([(good, wrong)], "good bigint, wrong bigint").select(quality_rules._chance_of_fewer(risk)).first()[0]
