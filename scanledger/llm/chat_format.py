@@ -41,21 +41,38 @@ class Model:
     """Log chances of the 6 states (role * 2, plus 1 inside a turn)."""
 
     def __init__(self) -> None:
-        marker = np.full((6, 5), 0.01)
+        marker = np.full((6, 5), 0.002)
         for role in range(3):
-            marker[2 * role, [role, OTHER, NONE]] = [0.85, 0.05, 0.08]
-            marker[2 * role + 1, NONE] = 0.95
-        asks = np.array([0.02, 0.1, 0.4, 0.2, 0.1, 0.1])
-        look = np.stack([1 - asks, asks], axis=1)[:, None, :, None] * np.full(2, 0.5)
-        self.emit = np.log((marker[:, :, None, None] * look).reshape(6, SYMBOLS))
-        move = np.full((6, 6), 1e-4)
+            marker[2 * role, :OTHER] = 1e-4
+            marker[2 * role, [role, OTHER, NONE]] = [0.87, 0.05, 0.08]
+            marker[2 * role + 1, [OTHER, NONE]] = [0.01, 0.98]
+        asks = np.array([0.1, 0.1, 0.4, 0.2, 0.1, 0.1])
+        look = np.stack([1 - asks, asks], axis=1).repeat(2, axis=1) / 2
+        move = np.full((6, 6), 1e-6)
+        # Who speaks after each role: mostly the other side, but any role may begin a turn at any time.
+        following = np.array([[0.15, 0.425, 0.425], [0.05, 0.15, 0.8], [0.05, 0.8, 0.15]])
         for role in range(3):
             for state, stay in ((2 * role, 0.5), (2 * role + 1, 0.7)):
                 move[state, 2 * role + 1] = stay
-                move[state, [2 * r for r in (1, 2) if r != role]] = (1 - stay) / (1 if role else 2)
-        self.move = np.log(move / move.sum(axis=1, keepdims=True))
+                move[state, ::2] = (1 - stay) * following[role]
+        self.first = [x / x.sum(axis=1, keepdims=True) for x in (marker, look, move)]
+        self._set(*self.first)
         self.start = np.log([0.2, 1e-4, 0.6, 1e-4, 0.2, 1e-4])
 
+    def _set(self, marker: np.ndarray, look: np.ndarray, move: np.ndarray) -> None:
+        self.emit = np.log((marker[:, :, None] * look[:, None]).reshape(6, SYMBOLS))
+        self.move = np.log(move)
+
+    def adapt(self, emit: np.ndarray, move: np.ndarray) -> None:
+        """Take the chances from counted symbols and moves of each state.
+
+        A fifth of the first chances always stays, so that no corpus makes the model forget turns
+        that it lacks, like two in a row by one speaker.
+        """
+        emit = emit.reshape(6, 5, 4)
+        counts = [c + 20 * f for c, f in zip((emit.sum(axis=2), emit.sum(axis=1), move), self.first)]
+        self._set(*(0.8 * c / c.sum(axis=1, keepdims=True) + 0.2 * f for c, f in zip(counts, self.first)))
+
     def decode(self, symbols: list[int]) -> list[int]:
         """The most likely state of every line."""
         score, back = self.start + self.emit[:, symbols[0]], []
@@ -70,14 +87,13 @@ class Model:
 
     def learn(self, texts: list[list[int]], rounds: int = 3) -> Model:
         """Adapt the chances to unlabelled transcripts by decoding and counting, in turns."""
-        prior = 20 * np.exp(self.emit), 20 * np.exp(self.move)
         for _ in range(rounds):
-            emit, move = prior[0].copy(), prior[1].copy()
+            emit, move = np.zeros((6, SYMBOLS)), np.zeros((6, 6))
             for symbols in texts:
                 path = self.decode(symbols)
                 np.add.at(emit, (path, symbols), 1)
                 np.add.at(move, (path[:-1], path[1:]), 1)
-            self.emit, self.move = (np.log(x / x.sum(axis=1, keepdims=True)) for x in (emit, move))
+            self.adapt(emit, move)
         return self
 
 

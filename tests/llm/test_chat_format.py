@@ -15,3 +15,15 @@ def test_recovers_turns(spark):
         ("3", (("system", "be kind"), (u, "hi"), (a, "hello"))), ("4", ()), ("5", ()), (None, ((u, "x"),)), ("1", ((u, "x"),)),
     }
     assert format_chats(frame.limit(0)).count() == 0
+
+
+def test_any_role_may_speak_next(spark):
+    # Made-up transcripts: repeated speakers and late system turns, among many in which the speakers take turns.
+    odd = [
+        (("user", "a"), ("user", "b"), ("assistant", "c"), ("assistant", "d?")), (("user", "a?"), ("assistant", "b"), ("system", "be brief"), ("user", "c")),
+        (("system", "one"), ("system", "two?"), ("user", "x " * 60 + "y"), ("user", "z"), ("system", "w?")),
+    ]
+    usual = [(("user", f"{i}?"), ("assistant", f"{i}\nmore")) * 4 for i in range(400)]
+    rows = [(str(i), "\n".join(f"{role.title()}: {text}" for role, text in turns)) for i, turns in enumerate(odd + usual)]
+    got = {r.id: tuple((t.role, t.text) for t in r.turns) for r in format_chats(spark.createDataFrame(rows, "id string, transcript string")).collect()}
+    assert got == {str(i): turns for i, turns in enumerate(odd + usual)}
