@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanledger.llm.storage import materialize
+
 ROLES = ["system", "user", "assistant"]
 # Words that name a speaker.
 SPEAKERS = {
@@ -26,8 +28,6 @@ _CLASS = {word: i for i, role in enumerate(ROLES) for word in SPEAKERS[role].spl
 _MARKER = re.compile(r"\s*[\[<(*#|]*\s*(\w[\w-]{0,30})\s*[\])*|]*\s*[:>]\s*")
 OTHER, NONE = 3, 4
 SYMBOLS = 5 * 2 * 2
-#: Transcripts that the model learns from at most; the others are only decoded.
-SAMPLE = 500
 
 
 def observe(line: str) -> tuple[int, int]:
@@ -85,17 +85,6 @@ class Model:
             path.append(int(best[path[-1]]))
         return path[::-1]
 
-    def learn(self, texts: list[list[int]], rounds: int = 3) -> Model:
-        """Adapt the chances to unlabelled transcripts by decoding and counting, in turns."""
-        for _ in range(rounds):
-            emit, move = np.zeros((6, SYMBOLS)), np.zeros((6, 6))
-            for symbols in texts:
-                path = self.decode(symbols)
-                np.add.at(emit, (path, symbols), 1)
-                np.add.at(move, (path[:-1], path[1:]), 1)
-            self.adapt(emit, move)
-        return self
-
 
 def _lines(text: str | None) -> list[str]:
     return [line for line in (text or "").split("\n") if line.strip()]
@@ -129,12 +118,48 @@ def _parse(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
+def _symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        seen = [bytes(observe(line)[0] for line in _lines(text)) for text in batch.column("transcript").to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array([s for s in seen if s], pa.binary())], ["symbols"])
+
+
+def _count(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # For each state: how often it shows each symbol, then how often each state follows it.
+        table = np.zeros((6, SYMBOLS + 6), np.int64)
+        for batch in batches:
+            for symbols, n in zip(batch.column("symbols").to_pylist(), batch.column("n").to_pylist()):
+                path = np.array(model.decode(list(symbols)))
+                np.add.at(table, (path, np.frombuffer(symbols, np.uint8)), n)
+                np.add.at(table, (path[:-1], SYMBOLS + path[1:]), n)
+        cells = np.flatnonzero(table)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(table.ravel()[cells])], ["cell", "n"])
+
+    return run
+
+
+def learn(transcripts: DataFrame, rounds: int = 3) -> Model:
+    """A model adapted to all transcripts, which have no labels, by decoding and counting in turns.
+
+    Transcripts whose lines look alike are decoded once. Only the counts come to the driver.
+    """
+    model = Model()
+    alike = transcripts.select("transcript").mapInArrow(_symbols, "symbols binary").groupBy("symbols").agg(F.count("*").alias("n"))
+    alike = materialize(alike, "chat_lines")
+    for _ in range(rounds):
+        table = np.zeros(6 * (SYMBOLS + 6))
+        for cell, n in alike.mapInArrow(_count(model), "cell bigint, n bigint").groupBy("cell").agg(F.sum("n")).collect():
+            table[cell] = n
+        emit, move = np.split(table.reshape(6, -1), [SYMBOLS], axis=1)
+        model.adapt(emit, move)
+    return model
+
+
 def format_chats(transcripts: DataFrame) -> DataFrame:
     """id, turns (role and text) and chat, the canonical form, of every ``transcript``.
 
     A null or blank transcript has no turns. Repeated rows and ids are parsed one by one, and
     other columns are ignored.
     """
-    sample = transcripts.where("transcript IS NOT NULL").select("transcript").orderBy(F.xxhash64("transcript"), "transcript").limit(SAMPLE).collect()
-    model = Model().learn([[observe(line)[0] for line in lines] for r in sample if (lines := _lines(r.transcript))])
-    return transcripts.selectExpr("CAST(id AS string) AS id", "transcript").mapInArrow(_parse(model), "id string, turns array<struct<role:string,text:string>>, chat string")
+    return transcripts.selectExpr("CAST(id AS string) AS id", "transcript").mapInArrow(_parse(learn(transcripts)), "id string, turns array<struct<role:string,text:string>>, chat string")

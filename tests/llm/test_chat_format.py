@@ -1,4 +1,6 @@
-from scanledger.llm.chat_format import format_chats
+import numpy as np
+
+from scanledger.llm.chat_format import NONE, SYMBOLS, Model, _lines, format_chats, learn, observe
 
 
 def test_recovers_turns(spark):
@@ -27,3 +29,19 @@ def test_any_role_may_speak_next(spark):
     rows = [(str(i), "\n".join(f"{role.title()}: {text}" for role, text in turns)) for i, turns in enumerate(odd + usual)]
     got = {r.id: tuple((t.role, t.text) for t in r.turns) for r in format_chats(spark.createDataFrame(rows, "id string, transcript string")).collect()}
     assert got == {str(i): turns for i, turns in enumerate(odd + usual)}
+
+
+def test_learns_from_every_transcript(spark):
+    # Made-up transcripts: one style in most of them, another in a few.
+    texts = ["User: a?\nAssistant: b"] * 900 + [f"Q: {'x' * i}\nand\nA: c?" for i in range(60, 100)] + [None, ""]
+    want = Model()
+    for _ in range(3):
+        emit, move = np.zeros((6, SYMBOLS)), np.zeros((6, 6))
+        for symbols in ([observe(line)[0] for line in _lines(t)] for t in texts if t):
+            path = want.decode(symbols)
+            np.add.at(emit, (path, symbols), 1)
+            np.add.at(move, (path[:-1], path[1:]), 1)
+        want.adapt(emit, move)
+    got = learn(spark.createDataFrame([(t,) for t in texts], "transcript string"))
+    assert np.allclose(got.emit, want.emit) and np.allclose(got.move, want.move)
+    assert got.emit[3, NONE * 4] > Model().emit[3, NONE * 4]
