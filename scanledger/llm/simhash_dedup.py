@@ -71,14 +71,15 @@ def _fingerprints(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
         for batch in batches:
             for part in slices(batch, limit=4 << 20):
                 prints = majority(*shingle_hashes(*utf8(part.column("text")), size))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("tag"), pa.array(prints.view(np.int64))], ["doc_id", "tag", "fingerprint"])
 
     return run
 
 
 def fingerprints(documents: DataFrame, size: int = 4) -> DataFrame:
-    """doc_id and its 64-bit fingerprint as a bigint; a text without words has fingerprint zero."""
-    return documents.select("doc_id", "text").mapInArrow(_fingerprints(size), "doc_id bigint, fingerprint bigint")
+    """doc_id, tag (a hash of the text, which keeps rows with a repeated doc_id apart) and the 64-bit
+    fingerprint as a bigint; a text without words has fingerprint zero."""
+    return documents.select("doc_id", "text", F.hash("text").alias("tag")).mapInArrow(_fingerprints(size), "doc_id bigint, tag int, fingerprint bigint")
 
 
 def _send(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -134,13 +135,15 @@ def _link(distance: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             return
         key, prints, docs = (np.concatenate(x) for x in zip(*parts))
         parts.clear()
-        docs, node = np.unique(docs, return_inverse=True)
+        # Each fingerprint is a node, whatever doc_ids it has; only unsigned numbers count bits rightly.
+        nodes, at, node = np.unique(prints, return_index=True, return_inverse=True)
+        docs, prints = docs[at], prints.view(np.uint64)
         order = np.argsort(key, kind="stable")
         key, prints, node = key[order], prints[order], node[order]
         cut = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
         size = np.diff(cut, append=len(key))
         small = np.repeat(size <= SMALL_GROUP, size)
-        root = np.arange(len(docs))
+        root = np.arange(len(nodes))
         for step in range(1, min(SMALL_GROUP, int(size.max()))):
             at = np.flatnonzero((key[step:] == key[:-step]) & small[step:])
             at = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= distance]
@@ -151,7 +154,8 @@ def _link(distance: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 a = np.concatenate([np.full(len(to), at) for at, to in links])
                 root = _joined(root, node[begin + a], node[begin + np.concatenate([to for _, to in links])])
         linked = np.flatnonzero(root != np.arange(len(root)))
-        yield pa.RecordBatch.from_arrays([pa.array(docs[root[linked]]), pa.array(docs[linked])], ["u", "v"])
+        ends = [pa.StructArray.from_arrays([pa.array(docs[end]), pa.array(nodes[end])], ["first", "fingerprint"]) for end in (root[linked], linked)]
+        yield pa.RecordBatch.from_arrays(ends, ["u", "v"])
 
     return run
 
@@ -161,6 +165,22 @@ def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return components(len(root), root[a], root[b])[root] if len(a) else root
 
 
+def _grouped(documents: DataFrame, size: int, distance: int) -> DataFrame:
+    """:func:`fingerprints` with component_id, in which the largest number stands for null."""
+    if distance > MAX_DISTANCE:
+        raise ValueError(f"distance must be {MAX_DISTANCE} or less")
+    prints = materialize(fingerprints(documents, size), "fingerprints")
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.coalesce(F.min("doc_id"), F.lit(LAST)).alias("first")), "distinct_fingerprints")
+    buckets = shuffle_partitions(documents)
+    sent = distinct.repartition(buckets).mapInArrow(_send(buckets), "bucket int, keys binary, prints binary, docs binary")
+    # A node starts with its smallest doc_id, so the smallest node of a component has that of the component.
+    node = "struct<first:bigint,fingerprint:bigint>"
+    links = materialize(sent.repartitionById(buckets, F.col("bucket")).mapInArrow(_link(distance), f"u {node}, v {node}"), "fingerprint_links")
+    roots = node_components(links).select("node.fingerprint", F.col("root.first").alias("root"))
+    groups = distinct.join(roots, "fingerprint", "left").select("fingerprint", F.coalesce("root", "first").alias("component_id"))
+    return prints.join(groups, "fingerprint")
+
+
 def near_duplicate_groups(documents: DataFrame, size: int = 4, distance: int = 4) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id of its group.
 
@@ -170,16 +190,7 @@ def near_duplicate_groups(documents: DataFrame, size: int = 4, distance: int = 4
     like others; a null doc_id counts as the largest, and only a group of such rows has a null
     component_id. Other columns are ignored.
     """
-    if distance > MAX_DISTANCE:
-        raise ValueError(f"distance must be {MAX_DISTANCE} or less")
-    prints = materialize(fingerprints(documents, size), "fingerprints")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.coalesce(F.min("doc_id"), F.lit(LAST)).alias("first")), "distinct_fingerprints")
-    buckets = shuffle_partitions(documents)
-    sent = distinct.repartition(buckets).mapInArrow(_send(buckets), "bucket int, keys binary, prints binary, docs binary")
-    links = materialize(sent.repartitionById(buckets, F.col("bucket")).mapInArrow(_link(distance), "u bigint, v bigint"), "fingerprint_links")
-    roots = node_components(links).withColumnRenamed("node", "first")
-    groups = distinct.join(roots, "first", "left").select("fingerprint", F.coalesce("root", "first").alias("component_id"))
-    return prints.join(groups, "fingerprint").select(
+    return _grouped(documents, size, distance).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.when(F.col("component_id") != LAST, F.col("component_id")).alias("component_id"),
     )
@@ -191,6 +202,5 @@ def keep_one_of_each_group(documents: DataFrame, size: int = 4, distance: int =
     Texts without words are a group of their own. Repeated rows with that doc_id all stay, as do
     rows without a doc_id.
     """
-    groups = near_duplicate_groups(documents, size, distance)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(others, "doc_id", "left_anti").select(*(documents[c] for c in documents.columns))
+    others = _grouped(documents, size, distance).where("doc_id <> component_id").select(F.col("doc_id").alias("_doc"), F.col("tag").alias("_tag")).distinct()
+    return documents.join(others, (F.col("doc_id") == F.col("_doc")) & (F.hash("text") == F.col("_tag")), "left_anti")

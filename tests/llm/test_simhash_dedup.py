@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from scanledger.llm import simhash_dedup
@@ -68,6 +69,30 @@ def test_equals_all_pairs(spark, monkeypatch):
     assert sorted({r.doc_id for r in kept.collect() if r.doc_id is not None}) == sorted({c for i, _, c in want if i is not None and i == c})
 
 
+def test_shared_doc_ids_do_not_join_groups(spark):
+    # Made-up texts: two unrelated ones, each with a near copy of its own fingerprint.
+    rng = random.Random(4)
+    pairs = []
+    while len(pairs) < 2:
+        words = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+        a, b = " ".join(words), " ".join([*words[:-1], "changed"])
+        if 0 < (fingerprint(a) ^ fingerprint(b)).bit_count() <= 4:
+            pairs.append((a, b))
+    (a, near_a), (b, near_b) = pairs
+    for shared in (None, 9):
+        frame = spark.createDataFrame([(0, a), (shared, near_a), (1, b), (shared, near_b), (9, "on its own")], "doc_id bigint, text string")
+        got = simhash_dedup.near_duplicate_groups(frame).where("doc_id < 9").collect()
+        assert {(r.doc_id, r.component_id) for r in got} == {(0, 0), (1, 1)}
+        kept = {r.text for r in simhash_dedup.keep_one_of_each_group(frame).where("doc_id IS NOT NULL").collect()}
+        assert kept == {a, b, "on its own"}
+
+
+def test_the_highest_bit_counts_once():
+    prints = np.array([0, 2**63 + 1], np.uint64)
+    row = {"keys": bytes(16), "prints": prints.tobytes(), "docs": np.array([1, 2]).tobytes()}
+    assert sum(b.num_rows for b in simhash_dedup._link(4)(iter([pa.RecordBatch.from_pylist([row])]))) == 1
+
+
 def test_large_groups_are_connected():
     rng = np.random.default_rng(1)
     prints = np.array([0x123456789ABCDEF ^ (1 << int(rng.integers(60))) ^ (1 << int(rng.integers(60))) for _ in range(500)] + [7, 2**61 + 0xFF00])
