@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanledger.llm import decontaminate, language_id, mixing, pii, quality_rules, simhash_dedup, substring_dedup, suffix_dedup, token_shards
+from scanledger.llm import decontaminate, language_id, lexical_search, mixing, packing, pii, quality_rules, simhash_dedup, substring_dedup, suffix_dedup, token_shards
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -54,3 +54,13 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data and secrets in every document."""
     return pii.personal_data_report(_documents(spark, root))
+
+
+def ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 best documents for the text of every benchmark item."""
+    return lexical_search.search(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document lies in training sequences of 2048 tokens."""
+    return packing.packing_report(_documents(spark, root))

@@ -18,97 +18,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scanledger.llm.arrays import find_words, slices, utf8, word_hashes
+from scanledger.llm.arrays import slices
+from scanledger.llm.piece_encoder import WordEncoder
 from scanledger.llm.storage import materialize, shuffle_partitions
 from scanledger.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 1 << 24
-KNOWN_WORDS = 2_000_000
 SHARDS = "shard bigint, n_tokens bigint, docs array<bigint>, counts array<int>, planes array<binary>"
 
 
-class WordEncoder:
-    """Encodes texts word by word, each distinct word once.
-
-    This suits tokenizers that drop white space, whose tokens never depend on the words around.
-    Words end at ASCII white space, and before a full stop or comma that follows an ASCII letter.
-    """
-
-    def __init__(self, tokenizer: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        vocabulary = self.tokenizer.get_vocab()
-        self.bits = max(vocabulary.values()).bit_length()
-        self.ends_word = np.zeros(1 << self.bits, bool)
-        self.ends_word[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known, self.at, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words and how many each has."""
-        plain = np.array([w.isascii() and w.isalpha() for w in words], bool)
-        letters = [w for w, p in zip(words, plain) if p]
-        joined = [np.array(self.tokenizer.encode(" ".join(letters[i : i + 1000]), add_special_tokens=False).ids, np.uint32) for i in range(0, len(letters), 1000)]
-        ids = np.concatenate(joined) if joined else np.zeros(0, np.uint32)
-        stops = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(stops) != len(letters):  # a tokenizer without marked word ends
-            plain[:], ids, stops = False, ids[:0], stops[:0]
-        others = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch([w for w, p in zip(words, plain) if not p], add_special_tokens=False)]
-        size = np.empty(len(words), np.int64)
-        size[plain], size[~plain] = np.diff(stops, prepend=0), [len(x) for x in others]
-        at = np.empty(len(words), np.int64)
-        at[plain] = stops - size[plain]
-        at[~plain] = len(ids) + np.cumsum(size[~plain]) - size[~plain]
-        return np.concatenate([ids, *others])[_ranges(at, size)], size
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts and how many each has."""
-        data, offsets = utf8(texts)
-        starts, ends, first = find_words(data, offsets)
-        letter = np.append(False, (data | 32 >= 97) & (data | 32 <= 122) & (data < 128))[:-1]
-        stop = np.flatnonzero(((data == 44) | (data == 46)) & letter)
-        stop = stop[~np.isin(stop, starts, assume_unique=True)]
-        starts, ends = np.sort(np.append(starts, stop)), np.sort(np.append(ends, stop))
-        first = np.searchsorted(starts, offsets)
-        keys, example, word = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        new = np.flatnonzero(~np.isin(keys, self.known, assume_unique=True))
-        if len(self.known) + len(new) > KNOWN_WORDS and len(self.known):
-            self._forget()
-            new = np.arange(len(keys))
-        if len(new):
-            raw = data.tobytes()
-            ids, size = self._encode([raw[a:b].decode() for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist())])
-            at = len(self.ids) + np.cumsum(size) - size
-            self.ids = np.append(self.ids, ids)
-            order = np.argsort(known := np.append(self.known, keys[new]), kind="stable")
-            self.known, self.at, self.size = known[order], np.append(self.at, at)[order], np.append(self.size, size)[order]
-        which = np.searchsorted(self.known, keys)[word]
-        size = self.size[which]
-        total = np.append(0, np.cumsum(size))
-        return self.ids[_ranges(self.at[which], size)], np.diff(total[first])
-
-
-def _ranges(at: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The numbers of all ranges [at, at + size), one after another."""
-    return np.arange(int(size.sum())) + np.repeat(at - np.cumsum(size) + size, size)
-
-
-_ENCODERS: dict[int, WordEncoder] = {}
-
-
-def _encoder(tokenizer: str) -> WordEncoder:
-    """One encoder per Python process, so that its words serve all of its tasks."""
-    key = zlib.crc32(tokenizer.encode())
-    if key not in _ENCODERS:
-        _ENCODERS[key] = WordEncoder(tokenizer)
-    return _ENCODERS[key]
-
-
 def _shard(number: int, docs: list[np.ndarray], counts: list[np.ndarray], ids: list[np.ndarray], bits: int) -> pa.RecordBatch:
     tokens = np.concatenate(ids)
     matrix = WaveletMatrix.build(tokens, bits)
@@ -119,7 +37,7 @@ def _shard(number: int, docs: list[np.ndarray], counts: list[np.ndarray], ids: l
 
 def _write(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
+        encoder = WordEncoder.shared(tokenizer)
         number = TaskContext.get().partitionId() << 32
         docs, counts, tokens, held = [], [], [], 0
         bits = max(encoder.bits, end_id.bit_length())
