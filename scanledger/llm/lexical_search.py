@@ -239,7 +239,8 @@ def _search_block(documents: DataFrame, index: DataFrame, texts: list[str | None
     n_docs, n_terms = index.agg(F.sum("n_docs"), F.sum("n_terms")).first()
     block.weigh({r[0]: r[1] for r in counts}, n_docs or 0, n_terms or 0)
     pairs = "query bigint, doc bigint, bound bigint"
-    highest = _best(index.mapInArrow(_bounded(block, top, None), pairs), top, F.desc("bound"))
+    # Bounds are not exact: some more documents than wanted give a last score that excludes far more.
+    highest = _best(index.mapInArrow(_bounded(block, 4 * top, None), pairs), 4 * top, F.desc("bound"))
     last = _best(_scored(documents, highest, block), top, F.desc("score")).where(F.col("rank") == top).select("query", "score").collect()
     least = np.ones(len(texts), np.int64)
     for query, score in last:

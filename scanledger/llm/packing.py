@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.llm.arrays import slices, utf8
+from scanledger.llm.arrays import NOT_SPACE, slices, utf8
 from scanledger.llm.piece_encoder import SpacedEncoder
 from scanledger.llm.storage import materialize
 
@@ -88,13 +88,15 @@ def _places(encoder: SpacedEncoder, texts: pa.Array, end_id: int, most: int) ->
     doc_ends = after[np.searchsorted(begins, offsets[1:])]
     ids = np.insert(ids, doc_ends, np.uint32(end_id))
     row = np.searchsorted(offsets, begins, "right") - 1
-    # A sentence ends before a piece that follows a full stop or starts a line.
+    # A sentence ends before a piece of white space that follows a full stop or breaks the line.
     stops = begins > offsets[row]
-    stops[stops] = _ENDS_SENTENCE[data[begins[stops] - 1]] | (data[begins[stops]] == 10)
+    stops[stops] = ~NOT_SPACE[data[begins[stops]]] & _ENDS_SENTENCE[data[begins[stops] - 1]] | (data[begins[stops]] == 10)
     sentences = after[:-1][stops] + row[stops]
     doc_ends = doc_ends + np.arange(1, len(texts) + 1)
-    places = np.union1d(sentences, doc_ends)
-    costs = np.where(np.isin(places, doc_ends, assume_unique=True), 0, SENTENCE_CUT)
+    cost = np.full(len(ids) + 1, -1)
+    cost[sentences], cost[doc_ends] = SENTENCE_CUT, 0
+    places = np.flatnonzero(cost >= 0)
+    costs = cost[places]
     # Long stretches without an end of a sentence can be cut anywhere; a few places do.
     gaps = np.diff(places, prepend=0)
     inner = [np.arange(p - g + most, p, most) for p, g in zip(places[gaps > most].tolist(), gaps[gaps > most].tolist())]
@@ -102,7 +104,7 @@ def _places(encoder: SpacedEncoder, texts: pa.Array, end_id: int, most: int) ->
         more = np.concatenate(inner)
         order = np.argsort(joined := np.append(places, more), kind="stable")
         places, costs = joined[order], np.append(costs, np.full(len(more), INNER_CUT))[order]
-    return ids, np.diff(doc_ends, prepend=0), places[places > 0], costs[places > 0]
+    return ids, np.diff(doc_ends, prepend=0), places, costs
 
 
 class _Packer:
@@ -153,7 +155,7 @@ def _pack(tokenizer: str, length: int, end_id: int, pad_id: int) -> Callable[[It
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer = SpacedEncoder.shared(tokenizer), _Packer(length, pad_id)
         for batch in batches:
-            for part in slices(batch, limit=2 << 20):
+            for part in slices(batch, limit=4 << 20):
                 ids, sizes, places, costs = _places(encoder, part.column("text"), end_id, max(length // 4, 1))
                 packer.add(part.column("doc_id").to_pylist(), sizes, ids, places, costs)
                 yield packer.take(False)

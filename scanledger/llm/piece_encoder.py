@@ -7,6 +7,7 @@ ids of the whole text. Pieces are told apart by their bytes, never by a hash of
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from typing import TypeVar
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 
 from scanledger.llm.arrays import find_words, strings, utf8
 
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 1_000_000
 _KIND = TypeVar("_KIND", bound="PieceEncoder")
 _ENCODERS: dict[tuple[type, int], PieceEncoder] = {}
 
@@ -48,32 +49,29 @@ class PieceEncoder:
         self.known: dict[bytes, int] = {}
         self.at, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def _marked_table(self, marked: set[int]) -> np.ndarray:
-        table = np.zeros(1 << self.bits, bool)
-        table[list(marked)] = True
-        return table
+    # Pieces that can be encoded many at a time, each followed by ``joint``, and told apart afterwards.
+    plain: re.Pattern[str]
+    joint: str
 
-    def _encode_each(self, pieces: list[bytes]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch([p.decode() for p in pieces], add_special_tokens=False)]
-
-    def _encode_joined(self, pieces: list[bytes]) -> list[np.ndarray] | None:
-        """Ids of plain pieces from few calls, or None if they can't be told apart afterwards."""
-        return None
-
-    def _is_plain(self, piece: bytes) -> bool:
-        """Whether a piece may go to :meth:`_encode_joined`."""
-        return False
+    def _split(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of joined pieces without those of the joints, and how many each piece has."""
+        raise NotImplementedError
 
     def _learn(self, pieces: list[bytes]) -> None:
-        plain = [p for p in pieces if self._is_plain(p)]
-        found = self._encode_joined(plain) if plain else None
-        rest = pieces if found is None else [p for p in pieces if not self._is_plain(p)]
-        every = [*(found or []), *self._encode_each(rest)]
-        self.known.update(zip([*plain, *rest] if found is not None else rest, range(len(self.size), len(self.size) + len(pieces))))
-        size = np.array([len(x) for x in every], np.int64)
+        texts = [p.decode() for p in pieces]
+        plain = [i for i, t in enumerate(texts) if self.plain.fullmatch(t)]
+        joined = ["".join([texts[i] + self.joint for i in plain[at : at + 1000]]) for at in range(0, len(plain), 1000)]
+        parts = [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, np.uint32) for t in joined]
+        ids, size = self._split(np.concatenate(parts)) if parts else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
+        if len(size) != len(plain):
+            plain, ids, size = [], ids[:0], size[:0]
+        rest = sorted(set(range(len(pieces))).difference(plain))
+        others = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch([texts[i] for i in rest], add_special_tokens=False)]
+        size = np.append(size, [len(x) for x in others]).astype(np.int64)
+        self.known.update(zip([pieces[i] for i in plain + rest], range(len(self.size), len(self.size) + len(pieces))))
         self.at = np.append(self.at, len(self.ids) + np.cumsum(size) - size)
         self.size = np.append(self.size, size)
-        self.ids = np.concatenate([self.ids, *every])
+        self.ids = np.concatenate([self.ids, ids, *others])
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where pieces begin, in order; what stands before the first cut has no ids."""
@@ -85,7 +83,9 @@ class PieceEncoder:
         if not len(cuts):
             return np.zeros(0, np.uint32), np.zeros(0, np.int64), cuts
         pieces = strings(data[cuts[0] :], np.append(cuts, len(data)) - cuts[0], pa.binary()).dictionary_encode()
-        names = [p.strip(self.dropped) for p in pieces.dictionary.to_pylist()]
+        names = pieces.dictionary.to_pylist()
+        if self.dropped:
+            names = [p.strip(self.dropped) for p in names]
         new = list({p for p in names if p not in self.known})
         if len(self.known) + len(new) > KNOWN_PIECES and self.known:
             self._forget()
@@ -106,6 +106,12 @@ class PieceEncoder:
         return ids, np.diff(np.append(0, np.cumsum(size))[np.searchsorted(cuts, offsets)])
 
 
+def _before_stops(data: np.ndarray) -> np.ndarray:
+    """Where a full stop or comma follows an ASCII letter."""
+    letter = np.append(False, (data | 32 >= 97) & (data | 32 <= 122) & (data < 128))[:-1]
+    return ((data == 44) | (data == 46)) & letter
+
+
 class WordEncoder(PieceEncoder):
     """For tokenizers that drop white space, whose tokens never depend on the words around.
 
@@ -113,52 +119,51 @@ class WordEncoder(PieceEncoder):
     """
 
     dropped = b" \t\n\v\f\r"
+    plain, joint = re.compile(r"[^\W\d_]+"), " "
 
     def __init__(self, tokenizer: str):
         super().__init__(tokenizer)
-        self.ends_word = self._marked_table({i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")})
-
-    def _is_plain(self, piece: bytes) -> bool:
-        return piece.isalpha()
+        self.ends_word = np.zeros(1 << self.bits, bool)
+        self.ends_word[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
 
-    def _encode_joined(self, pieces: list[bytes]) -> list[np.ndarray] | None:
-        texts = [b" ".join(pieces[i : i + 1000]).decode() for i in range(0, len(pieces), 1000)]
-        ids = np.concatenate([np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, np.uint32) for t in texts])
-        stops = np.flatnonzero(self.ends_word[ids]) + 1
-        return np.split(ids, stops[:-1]) if len(stops) == len(pieces) else None
+    def _split(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return ids, np.diff(np.flatnonzero(self.ends_word[ids]) + 1, prepend=0)
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        starts, _, _ = find_words(data, offsets)
-        letter = np.append(False, (data | 32 >= 97) & (data | 32 <= 122) & (data < 128))[:-1]
-        stop = np.flatnonzero(((data == 44) | (data == 46)) & letter)
-        return np.union1d(starts, stop)
+        begins = _before_stops(data)
+        begins[find_words(data, offsets)[0]] = True
+        return np.flatnonzero(begins)
 
 
 class SpacedEncoder(PieceEncoder):
     """For byte-level tokenizers that keep white space and put one space before a word with it.
 
-    A piece is white space and the text up to the next white space.
+    A piece is white space and the text up to the next white space. It also ends before a full stop or
+    comma that follows an ASCII letter, and around a line break that stands alone.
     """
 
+    plain, joint = re.compile(r" ?\S+"), "\n"
+
     def __init__(self, tokenizer: str):
         super().__init__(tokenizer)
-        # Byte-level vocabularies write a space as U+0120.
-        self.starts_piece = self._marked_table({i for t, i in self.tokenizer.get_vocab().items() if t.startswith("Ġ")})
-
-    def _is_plain(self, piece: bytes) -> bool:
-        return piece[:1] == b" " and piece.count(b" ") == 1 and piece[1:].isalnum()
+        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
 
-    def _encode_joined(self, pieces: list[bytes]) -> list[np.ndarray] | None:
-        texts = [b"".join(pieces[i : i + 1000]).decode() for i in range(0, len(pieces), 1000)]
-        ids = np.concatenate([np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, np.uint32) for t in texts])
-        starts = np.flatnonzero(self.starts_piece[ids])
-        return np.split(ids, starts[1:]) if len(starts) == len(pieces) and starts[0] == 0 else None
+    def _split(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        joint = ids == self.line_break
+        return ids[~joint], np.diff(np.flatnonzero(joint), prepend=-1) - 1
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        _, ends, _ = find_words(data, offsets)
+        if not len(data):
+            return np.zeros(0, np.int64)
+        starts, ends, _ = find_words(data, offsets)
         ends = ends[ends < len(data)]
         # Other white space (all of 2 or 3 bytes in UTF-8) joins the space behind it, so it stays in one piece with it.
         third = data[np.maximum(ends - 3, 0)]
         joins = ((third >= 0xE1) & (third <= 0xE3)) | ((data[np.maximum(ends - 2, 0)] == 0xC2) & (data[ends - 1] >= 0x80))
-        begins = offsets[:-1][np.diff(offsets) > 0]
-        return np.union1d(ends[~joins], begins)
+        begins = _before_stops(data)
+        begins[ends[~joins]] = True
+        alone = starts[starts > 1]
+        alone = alone[(data[alone - 1] == 10) & begins[alone - 1] & (data[alone] < 128)]
+        begins[alone] = True
+        begins[offsets[:-1][np.diff(offsets) > 0]] = True
+        return np.flatnonzero(begins)

@@ -42,39 +42,52 @@ def _gram_class(gram: str) -> int:
     return (ord(gram[0]) * 31_337 + ord(gram[1])) % GRAM_CLASSES
 
 
-def rarest_grams(word: str, counts: list[int]) -> list[tuple[int, str, int]]:
+class GramCounts(dict):
+    """How often each gram occurs, or all grams of its class together."""
+
+    def __init__(self, counts: list[int]):
+        super().__init__()
+        self.counts = counts
+
+    def __missing__(self, gram: str) -> int:
+        self[gram] = count = self.counts[_gram_class(gram)]
+        return count
+
+
+def rarest_grams(word: str, counts: GramCounts) -> list[tuple[int, str, int]]:
     """Count, text and place of the three rarest grams, and up to two more that are like the last of
     them: a changed character can put that many before a gram that both words have."""
-    grams = sorted((counts[_gram_class(word[i : i + 2])], word[i : i + 2], i) for i in range(len(word) - 1))
+    grams = sorted([(counts[a + b], a + b, i) for i, (a, b) in enumerate(zip(word, word[1:]))])
     return grams[:3] + [g for g in grams[3:5] if g[:2] == grams[2][:2]]
 
 
 def pivots(grams: list[tuple[int, str, int]]) -> tuple[int, int]:
     """Places of the two grams that don't overlap and are rarest together, left one first."""
-    ordered = sorted((place, count) for count, _, place in grams)
-    none = (math.inf, ())
-    # cheapest[k][i]: the best k of the first i grams.
-    cheapest = [[(0, ())] * (len(ordered) + 1), [none], [none]]
-    for k in (1, 2):
-        for i, (place, count) in enumerate(ordered):
-            apart = i - 1 if i and ordered[i - 1][0] == place - 1 else i
-            cost, chosen = cheapest[k - 1][apart]
-            cheapest[k].append(min(cheapest[k][i], (cost + count, (*chosen, place))))
-    return cheapest[2][-1][1]
-
-
-def keys(word: str, counts: list[int]) -> Iterator[tuple[str, bool]]:
-    """What a word is found by, and whether in the part of the word that has the pivots."""
+    none = math.inf, -1
+    # The rarest gram so far, the same without the last one, and the best pair.
+    one, one_before, pair, last = none, none, (math.inf, -1, -1), -2
+    for place, count in sorted([(place, count) for count, _, place in grams]):
+        apart = one_before if last == place - 1 else one
+        pair = min(pair, (apart[0] + count, apart[1], place))
+        one, one_before, last = min(one, (count, place)), one, place
+    return pair[1:]
+
+
+def keys(word: str, counts: GramCounts) -> tuple[set[str], set[str]]:
+    """What a word is found by: as the one with the pivots, and as the other one."""
     grams, n = rarest_grams(word, counts), len(word)
-    for places, pivot in (([g[2] for g in grams], False), (pivots(grams), True)):
+    head, tail = word[:END], word[-END:]
+    # The change lies behind a gram or before it, and the word's far end is intact, or the change
+    # lies in an end of the word, and all the rest is intact.
+    picked, others = {f"{word[:-END]} ", f" {word[END:]}"}, set()
+    for size in (END - 1, END, END + 1):
+        others.add(f"{word[: n - size]} ")
+        others.add(f" {word[size:]}")
+    for found, places in ((picked, pivots(grams)), (others, [g[2] for g in grams])):
         for place in places:
-            # The change lies behind the gram or before it, and the word's far end is intact.
-            yield f"{word[: place + 2]}  {word[-END:]}", pivot
-            yield f"{word[:END]}   {word[place:]}", pivot
-    # The change lies in an end of the word, and all the rest is intact.
-    for size, pivot in ((END, True), (END - 1, False), (END, False), (END + 1, False)):
-        yield f"{word[: n - size]} ", pivot
-        yield f" {word[size:]}", pivot
+            found.add(f"{word[: place + 2]}  {tail}")
+            found.add(f"{head}   {word[place:]}")
+    return picked, others
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,9 +100,14 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _index(counts: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_gram = GramCounts(counts)
         for batch in batches:
-            found = [(i, *key) for i, word in enumerate(batch.column("word").to_pylist()) for key in dict.fromkeys(keys(word, counts))]
-            row, key, pivot = zip(*found) if found else ((), (), ())
+            row, key, pivot = [], [], []
+            for i, word in enumerate(batch.column("word").to_pylist()):
+                for found, has_pivots in zip(keys(word, by_gram), (True, False)):
+                    key += found
+                    row += [i] * len(found)
+                    pivot += [has_pivots] * len(found)
             row = pa.array(row, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key, pa.string()), pa.array(pivot, pa.bool_()), batch.column("word").take(row), batch.column("n").take(row)], ["key", "pivot", "word", "n"]

@@ -24,7 +24,7 @@ def odd_texts():
 
 
 @pytest.mark.parametrize("kind", FILES)
-@pytest.mark.parametrize("known", [500_000, 40])
+@pytest.mark.parametrize("known", [1_000_000, 40])
 def test_pieces_give_the_ids_of_whole_texts(monkeypatch, kind, known):
     monkeypatch.setattr(piece_encoder, "KNOWN_PIECES", known)
     encoder = kind(read(kind))

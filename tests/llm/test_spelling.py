@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from scanledger.llm.spelling import count_words, group_variants, keys, pivots, rarest_grams, spelling_variants
+from scanledger.llm.spelling import GramCounts, count_words, group_variants, keys, pivots, rarest_grams, spelling_variants
 
 
 def one_apart(a, b):
@@ -47,20 +47,19 @@ def test_groups_equal_brute_force(spark, seed):
 def test_near_words_share_a_key():
     rng = random.Random(4)
     for alphabet in ("ab", "abcdefgh"):
-        counts = [rng.randrange(1, 9) for _ in range(1 << 16)]
+        counts = GramCounts([rng.randrange(1, 9) for _ in range(1 << 16)])
         for _ in range(4000):
             a = "".join(rng.choices(alphabet, k=rng.randrange(7, 12)))
             i = rng.randrange(len(a) + 1)
             b = a[:i] + rng.choice([rng.choice(alphabet) + a[i:], a[i + 1 :], rng.choice(alphabet) + a[i + 1 :]])
-            picked, other = ({k for k, p in keys(w, counts) if p == pivot} for w, pivot in ((a, True), (b, False)))
-            turned, rest = ({k for k, p in keys(w, counts) if p == pivot} for w, pivot in ((b, True), (a, False)))
+            (picked, rest), (turned, other) = keys(a, counts), keys(b, counts)
             assert picked & other or turned & rest, (a, b)
 
 
 def test_pivots_are_the_rarest_that_do_not_overlap():
     rng = random.Random(6)
-    for _ in range(500):
-        counts = [rng.randrange(1, 50) for _ in range(1 << 16)]
+    counts = GramCounts([rng.randrange(1, 50) for _ in range(1 << 16)])
+    for _ in range(2000):
         grams = rarest_grams("".join(rng.choices("abcd", k=9)), counts)
         cost = {g[2]: g[0] for g in grams}
         a, b = pivots(grams)
