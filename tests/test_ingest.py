@@ -2,7 +2,7 @@ import collections
 import json
 
 from scanledger import jobs
-from scanledger.sources.ingest import ingest_commands, mask_credentials
+from scanledger.sources.ingest import ingest_commands, mask_broken
 from scanledger.sources import Tables
 from tests.oracle import duckdb_rows, spark_rows
 
@@ -64,7 +64,7 @@ def test_masking_of_broken_bodies(spark):
     rows = [('{"usuario": "op1", "password": "s3cr3t", "etiqueta": "1"}',), ('{"password": "abc\\"def", "x": [',),
             ('{"password": 12345}',), ('{"password": "cut-off',), ('"{\\"password\\": \\"s3cr3t\\"}"',), ("{'password': 's3cr3t'}",),
             ("usuario=op1&password=s3cr3t",), ('{"pass\\u0077ord": "s3cr3t"}',), ('[{"password": ["s3cr3t", {"x": "abc"}]}]',)]
-    df = spark.createDataFrame(rows, "body string").select(mask_credentials("body").alias("b"))
+    df = spark.createDataFrame(rows, "body string").select(mask_broken("body").alias("b"))
     masked = [r["b"] for r in df.collect()]
     for secret in ("op1", "s3cr3t", "abc", "12345", "cut-off"):
         assert all(secret not in m for m in masked), masked
@@ -130,4 +130,21 @@ def test_no_planted_secret_survives_in_broken_text(spark):
     rnd = random.Random(6)
     parts = ['{"', '"password"', ":", '"', "usuario=", "&", "'", "\\", "[", "]", "}", " ", "\n", '"etiqueta": "1000000123"', ",", "s3cr3t", "tipo"]
     rows = [("".join(rnd.choice(parts) for _ in range(12)) + "s3cr3t" + rnd.choice(parts),) for _ in range(500)]
-    assert all("s3cr3t" not in r.b for r in spark.createDataFrame(rows, "body string").select(mask_credentials("body").alias("b")).collect())
+    assert all("s3cr3t" not in r.b for r in spark.createDataFrame(rows, "body string").select(mask_broken("body").alias("b")).collect())
+
+
+def test_valid_bodies_keep_all_but_credentials(spark):
+    # Made-up request bodies with invented credentials.
+    cases = {
+        "[1, 2]": "[1, 2]",
+        "42": "42",
+        '[{"tipo": "COCINA",  "password" : "a\\"b, ]c", "usuario":"op1","remitoN": "RT-1"}]': '[{"tipo": "COCINA",  "password" : "***", "usuario":"***","remitoN": "RT-1"}]',
+        '[{"password": 12345}, {"usuario": null, "x": "Ñandú"}]': '[{"password": "***"}, {"usuario": "***", "x": "Ñandú"}]',
+        '[{"password": ""}]': '[{"password": "***"}]',
+    }
+    doubtful = ['[{"password": {"a": "s3cr3t"}}]', '[{"pass\\u0077ord": "s3cr3t"}]', '["{\\"password\\": \\"s3cr3t\\"}"]', '["Usuario=s3cr3t"]', '"password=s3cr3t"']
+    bodies = [*cases, *doubtful]
+    raw = spark.createDataFrame([(i, None, "scan", "1", "n", b) for i, b in enumerate(bodies)], "seq bigint, ts timestamp_ntz, op string, is_dispatch string, note_id string, body string")
+    kept = {r.seq: r.body for r in ingest_commands(raw).quarantine.collect()}
+    assert [kept[i] for i in range(len(cases))] == list(cases.values())
+    assert all("s3cr3t" not in kept[i] for i in range(len(cases), len(bodies)))
