@@ -1,9 +1,12 @@
 import collections
+import datetime as dt
+import time
 
 import pytest
 
 from scanledger import jobs
 from scanledger.plans import components
+from scanledger.plans.replay import LabelReplay
 from scanledger.sources import Tables
 from tests.oracle import spark_rows, _norm
 from tests.sequential_model import Model, undo_only
@@ -124,3 +127,19 @@ def test_replay_matches_sequential_model_on_odd_tables(spark, odd):
     result = jobs.run_replay(spark, odd, blocks=3)
     assert collections.Counter(spark_rows(result.outcomes.select(*REPLAY_COLUMNS))) == _rows(want_out, REPLAY_COLUMNS)
     assert collections.Counter(spark_rows(result.ledger.select(*LEDGER_COLUMNS))) == _rows(model.ledger, LEDGER_COLUMNS)
+
+
+def test_a_busy_label_takes_no_longer_for_each_command():
+    # Made-up history of one label: very many rows, then scans and undos.
+    at = dt.datetime(2026, 1, 1)
+    label = LabelReplay()
+    for i in range(100_000):
+        label.add({"seq": i, "scanned_at": at, "note_id": f"n{i}", "is_dispatch": False, "ends": None, "scan_id": f"s{i}", "line_id": None, "gap": None})
+    command = {"is_dispatch": True, "scanned_at": at, "line_id": None, "gap": None, "ends": None, "_block": 0, "refusal": None, "places": [{"line_id": "l", "gap": None}], "full": [False]}
+    began, outcomes = time.process_time(), collections.Counter()
+    for i in range(20_000):
+        scan = {**command, "op": "scan", "seq": 100_000 + 2 * i, "note_id": f"m{i}"}
+        for c in (scan, {**scan, "op": "undo", "seq": scan["seq"] + 1}):
+            outcomes.update(r["outcome"] for r in label.apply(c) if "outcome" in r)
+    assert outcomes == {"ACCEPTED": 20_000, "OK": 20_000}
+    assert time.process_time() - began < 10
