@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import duckdb
+from pyspark.sql import functions as F
 
 from scanledger import jobs
 from scanledger.operators import trace
@@ -13,6 +14,7 @@ from scanledger.sources import Tables
 from scanledger.streaming import command_streams as cs
 from scanledger.streaming import ledger_streams as ls
 from scanledger.streaming import live_views
+from scanledger.streaming.ledger_buckets import LedgerBuckets
 from tests.oracle import spark_rows
 
 
@@ -78,8 +80,8 @@ def test_ingest_stream_equals_batch(spark, odd):
 class _Everything(live_views.NoteProgress, live_views.LabelStates):
     """Both live views in one run of the stream."""
 
-    def views(self, ledger, changes):
-        return live_views.NoteProgress.views(self, ledger, changes) | live_views.LabelStates.views(self, ledger, changes)
+    def views(self, since, changes):
+        return live_views.NoteProgress.views(self, since, changes) | live_views.LabelStates.views(self, since, changes)
 
 
 def test_command_stream_equals_replay(spark, small):
@@ -92,7 +94,7 @@ def test_command_stream_equals_replay(spark, small):
 
     _run_twice(spark, small, "commands", start)
     replayed = jobs.run_replay(spark, small)
-    assert list(holder["s"].log.complete("ledger")) == [2]
+    assert list(holder["s"].snapshots.log.complete()) == [0, 3]
     _same(rec.reconcile(t.note_lines, t.products, t.product_ext, replayed.ledger), live_views.NoteProgress.current(holder["s"]))
     _same(trace.label_state(replayed.ledger), live_views.LabelStates.current(holder["s"]))
     _same(replayed.outcomes, holder["s"].outcomes())
@@ -100,6 +102,20 @@ def test_command_stream_equals_replay(spark, small):
     _same(jobs.outcome_summary(spark, small), holder["s"].outcome_counts())
 
 
+def test_snapshots_open_only_the_buckets_asked_for(spark, small):
+    ledger = Tables(spark, small).ledger
+    stored = LedgerBuckets(spark, tempfile.mkdtemp(prefix="buckets-"), 16)
+    stored.store(0, ledger)
+    _same(ledger, stored.ledger(0))
+    label, note = ledger.first().label, ledger.filter("NOT migrated").first().note_id
+    found = stored.rows(0, ledger.filter(F.col("label") == label), ledger.filter(F.col("note_id") == note))
+    for wanted in (F.col("label") == label, (F.col("note_id") == note) & ~F.col("migrated")):
+        _same(ledger.filter(wanted), found.filter(wanted))
+    folders = {tuple(r[0].split("/")[-4::2]) for r in found.select(F.input_file_name()).distinct().collect()}
+    assert sorted(name for name, _ in folders) == ["by_label", "by_note"]
+    assert found._jdf.queryExecution().executedPlan().toString().count("PartitionFilters: [isnotnull(bucket") == 2
+
+
 def test_command_stream_ignores_redelivery_in_later_batch(spark, small):
     """A command file delivered again after it was applied changes nothing."""
     t = Tables(spark, small)
