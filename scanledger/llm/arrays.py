@@ -66,18 +66,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(n: int) -> np.ndarray:
-    p = np.full(n, _BASE)
-    p[0] = 1
-    return np.cumprod(p)
-
-
-_LOW = _powers(1 << 16)
+# A multiplier for each place in a word. Powers of one number would let some long words clash.
+_LOW = np.random.default_rng(20240301).integers(1, 2**63, 1 << 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _HIGH_BASE = np.uint64(pow(int(_BASE), 1 << 16, 1 << 64))
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit polynomial hash of each word, in pieces that stay in the processor's cache."""
+    """A 64-bit hash of each word, in pieces that stay in the processor's cache."""
     out = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):

@@ -132,4 +132,4 @@ def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
 
 
 def mix_report(documents: DataFrame) -> DataFrame:
-    return mix(documents).drop("row")
+    return mix(documents).select("doc_id", "size", "source_size", "target", "taken", "copies")

@@ -153,4 +153,5 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 def personal_data_report(documents: DataFrame) -> DataFrame:
     """Counts by kind, and all spans as text with a digest of those of fixed pattern."""
     counts = [F.size(F.expr(f"filter(spans, s -> s.kind = '{k}')")).cast("bigint").alias(f"n_{k}") for k in PATTERNS]
-    return find_personal_data(documents).select("doc_id", *counts, F.sha2(_listed(BASE), 256).alias("base_sha256"), _listed(list(PATTERNS)).alias("spans"))
+    by_pattern, others = counts[: len(BASE)], counts[len(BASE) :]
+    return find_personal_data(documents).select("doc_id", *by_pattern, F.sha2(_listed(BASE), 256).alias("base_sha256"), _listed(list(PATTERNS)).alias("spans"), *others)

@@ -1,12 +1,12 @@
 """Filter documents by simple text measures whose cutoffs are set at a controlled risk.
 
-A rule rejects a document when one of its measures is above a cutoff. A labelled holdout shows how
-many good documents each possible cutoff would reject. A cutoff may be used only if an exact
-binomial test says, for its own stratum (language), that it rejects at most ``RISK`` of the good
-documents. Each rule tests its cutoffs from the loosest to the tightest and stops at the first that
-fails, so the allowed error ``ERROR`` is shared among rules and strata only (Bonferroni), not among
-cutoffs. Of the cutoffs that pass, each rule takes the one that rejects the most bad documents
-beyond the good ones. Everything runs as Spark expressions, with no Python on the executors.
+A rule rejects a document when one of its measures is above a cutoff. The labelled documents are
+parted by hash. One part, for tuning, gives each rule of a stratum (language) the cutoff that rejects
+the most bad documents beyond the good ones, and the order of the rules by what they gain. The other
+part, the holdout, decides how many of them apply, in that order: all rules so far together may
+reject at most ``RISK`` of the good documents by an exact binomial test. Testing stops at the first
+failure, so the allowed error ``ERROR`` is shared among strata only (Bonferroni). Everything runs as
+Spark expressions, with no Python on the executors.
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from scanledger.llm.repeats import identified
 from scanledger.llm.storage import materialize
 
-# With 4 strata, 0.01 can be shown with 600 good documents in a stratum, 0.001 only with 6,000.
+# With 4 strata, 0.01 can be shown with 440 good documents in a stratum's holdout, 0.001 only with 4,400.
 RISK = 0.01
 ERROR = 0.05
+TUNING_PARTS = 4  # one of so many parts of the labels is for tuning
 
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -87,29 +88,41 @@ def _chance_of_fewer(risk: float) -> F.Column:
 
 
 def set_cutoffs(measures: DataFrame, labels: DataFrame, risk: float = RISK, error: float = ERROR) -> DataFrame:
-    """stratum, rule and cutoff for every rule that may be used there.
+    """stratum, rule and cutoff for every rule that applies there.
 
     ``labels`` has doc_id and quality (1: good, 0: bad; null is no label). Of several labels of a
     document the best counts.
     """
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg((F.max("quality") > 0).alias("is_good"))
+    tunes = F.pmod(F.xxhash64("doc_id"), F.lit(TUNING_PARTS)) == 0
+    placed = measures.where(~_fails_basics()).join(known, "doc_id").select("stratum", "is_good", tunes.alias("tunes"), _values().alias("values"))
+    order = _tuned(placed.where("tunes"), risk)
+    # The first rule that would reject each good document of the holdout; 0: none.
+    rejected_by = F.expr("array_position(transform(rules, r -> exists(values, v -> v.rule = r.rule AND v.value > r.cutoff)), true)")
+    first = placed.where("is_good AND NOT tunes").join(order, "stratum").groupBy("stratum", rejected_by.alias("first")).count()
+    held = first.groupBy("stratum").agg(F.sum("count").alias("good"), F.collect_list(F.struct("first", "count")).alias("counts"))
+    wrong = F.expr("aggregate(filter(counts, c -> c.first BETWEEN 1 AND place + 1), 0L, (a, c) -> a + c.count)")
+    together = held.join(order, "stratum").select("stratum", "good", "counts", F.posexplode("rules").alias("place", "r")).withColumn("wrong", wrong)
+    # More rules never reject fewer good documents, so all that pass come before the first that fails.
+    strata = measures.select("stratum").distinct().count()
+    passed = together.where((F.col("wrong") < F.col("good") * risk) & (_chance_of_fewer(risk) * strata <= error))
+    return passed.select("stratum", "r.rule", "r.cutoff")
+
+
+def _tuned(placed: DataFrame, risk: float) -> DataFrame:
+    """For each stratum its ``rules``: rule and cutoff, the one that gains most first."""
     # How many documents lie between two cutoffs, then how many lie above each.
-    placed = measures.where(~_fails_basics()).join(known, "doc_id").select("stratum", "is_good", F.inline(_values()))
-    bins = placed.withColumn("above", F.expr("size(filter(cutoffs, c -> value > c))")).groupBy("stratum", "rule", "cutoffs", "above")
-    counts = bins.agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad"))
+    bins = placed.select("stratum", "is_good", F.inline("values")).withColumn("above", F.expr("size(filter(cutoffs, c -> value > c))"))
+    counts = bins.groupBy("stratum", "rule", "cutoffs", "above").agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad"))
     each = Window.partitionBy("stratum", "rule")
     higher = each.orderBy(F.desc("above"))
     sums = counts.select(
         "stratum", "rule", "above", F.get("cutoffs", F.col("above") - 1).alias("cutoff"), F.sum("good").over(each).alias("good"),
         F.sum("good").over(higher).alias("wrong"), F.sum("bad").over(higher).alias("caught"),
     )
-    # A tighter cutoff never rejects fewer good documents, so all that pass come before the first that fails.
-    tests = measures.select("stratum").distinct().count() * len(RULES)
-    allowed = sums.where((F.col("above") > 0) & (F.col("wrong") < F.col("good") * risk) & (F.col("caught") > F.col("wrong")))
-    return (
-        allowed.where(_chance_of_fewer(risk) * tests <= error)
-        .groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct(F.col("caught") - F.col("wrong"), "cutoff")).alias("cutoff"))
-    )
+    useful = sums.where((F.col("above") > 0) & (F.col("wrong") <= F.col("good") * risk) & (F.col("caught") > F.col("wrong")))
+    best = useful.groupBy("stratum", "rule").agg(F.max(F.struct((F.col("caught") - F.col("wrong")).alias("gain"), "cutoff")).alias("best"))
+    return best.groupBy("stratum").agg(F.array_sort(F.collect_list(F.struct((-F.col("best.gain")).alias("order"), "rule", "best.cutoff"))).alias("rules"))
 
 
 def judge(measures: DataFrame, cutoffs: DataFrame) -> DataFrame:
@@ -142,5 +155,5 @@ def keep_good_documents(documents: DataFrame, labels: DataFrame, stratum: str =
     """The documents that pass, with their own columns."""
     rejected = judge_documents(documents, labels, stratum).where("NOT kept").select(F.struct("doc", "tag").alias("_rejected")).distinct()
     # The measures take a null text for an empty one, and so must the key here.
-    key = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).cast("bigint").alias("doc"), F.hash(F.coalesce("text", F.lit(""))).alias("tag"))
+    key = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).cast("bigint").alias("doc"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("tag"))
     return documents.join(rejected, key == F.col("_rejected"), "left_anti")

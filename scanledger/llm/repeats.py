@@ -20,7 +20,7 @@ from scanledger.llm.storage import shuffle_partitions
 
 BLOBS = "bucket int, settled boolean, docs binary, tags binary, counts binary, places binary, keys binary"
 RUNS = "bucket int, docs binary, tags binary, starts binary, lengths binary"
-SPANS = "doc bigint, tag int, starts array<int>, lengths array<int>"
+SPANS = "doc bigint, tag bigint, starts array<int>, lengths array<int>"
 LAST = 2**63 - 1
 _RUNS_SCHEMA = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("docs", "tags", "starts", "lengths"))])
 
@@ -32,7 +32,7 @@ FindKeys = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray,
 def identified(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add the columns that name a document in span tables: ``doc`` (its doc_id; null counts as
     the largest) and ``tag`` (a hash of the text, which keeps rows with a repeated doc_id apart)."""
-    return documents.withColumns({"doc": F.coalesce("doc_id", F.lit(LAST)).cast("bigint"), "tag": F.hash(text)})
+    return documents.withColumns({"doc": F.coalesce("doc_id", F.lit(LAST)).cast("bigint"), "tag": F.xxhash64(text)})
 
 
 def _by_document(row: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -114,7 +114,7 @@ def _runs(doc: np.ndarray, tag: np.ndarray, row: np.ndarray, place: np.ndarray,
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document from the packed runs of a group of documents."""
-    kinds = {"docs": np.int64, "tags": np.int32, "starts": np.uint32, "lengths": np.uint32}
+    kinds = {"docs": np.int64, "tags": np.int64, "starts": np.uint32, "lengths": np.uint32}
     parts = [[unpack(x.as_py(), kind) for x in batch.column(c)] for batch in batches for c, kind in kinds.items()]
     if not parts:
         return
@@ -133,7 +133,7 @@ def _settle(within: bool, any_repeat: bool, groups: int) -> Callable[[Iterator[p
         for batch in batches:
             for settled, docs, tags, counts, places, keys in zip(*(batch.column(c) for c in ("settled", "docs", "tags", "counts", "places", "keys"))):
                 n = unpack(counts.as_py(), np.uint32)
-                doc, tag = unpack(docs.as_py(), np.int64), unpack(tags.as_py(), np.int32)
+                doc, tag = unpack(docs.as_py(), np.int64), unpack(tags.as_py(), np.int64)
                 row = np.repeat(np.arange(len(n)), n)
                 place = np.cumsum(unpack(places.as_py(), np.uint32), dtype=np.uint32)
                 if settled.as_py():

@@ -1,14 +1,14 @@
-"""Remove byte strings that occur earlier in the corpus, by sorting suffixes bucket by bucket.
+"""Remove byte strings that occur earlier in the corpus, one bucket of suffixes at a time.
 
-A suffix only matters up to ``length`` bytes here. Suffixes can't all be sorted at once at this
-scale, so two steps bound the work:
+A suffix only matters up to ``length`` bytes here, and two suffixes are compared by a hash of these
+bytes. They can't all be compared at once at this scale, so two steps bound the work:
 
 1. *Cover samples.* A difference cover D modulo v has, for any two positions i and j, a shift
-   d < v for which i + d and j + d both fall on D. Strings of ``length - v + 1`` bytes are ranked
-   at the cover positions only. Two equal suffixes share such a string at a common shift, so a
-   suffix whose samples all have a rank of their own is unique and is never sorted.
-2. *Buckets.* The other suffixes are sorted a part at a time; within a part, every Spark task
-   sorts one bucket. A suffix goes to the bucket of the smallest hash among its inner strings, so
+   d < v for which i + d and j + d both fall on D. Strings of ``length - v + 1`` bytes are counted at
+   the cover positions only. Two equal suffixes share such a string at a common shift, so a suffix
+   whose samples all occur once is unique and needs no comparison.
+2. *Buckets.* The other suffixes are compared a part at a time; within a part, every Spark task
+   has one bucket. A suffix goes to the bucket of the smallest hash among its inner strings, so
    neighbouring suffixes mostly share a bucket and answers come back as runs.
 """
 

@@ -56,6 +56,24 @@ def test_a_few_thousand_labels_set_cutoffs(spark):
     assert quality_rules.judge(measures, found).where("kept").count() == 3200
 
 
+def test_rules_share_the_risk(spark):
+    # Made-up measures: five rules catch the bad documents, and each rejects other good ones, 0.6% of them.
+    rows, labels = [], []
+    for i in range(40_000):
+        bad, odd = i % 4 == 0, (i // 4) % 1000
+        high = [bad or 6 * k <= odd < 6 * k + 6 for k in range(5)]
+        words = 1000
+        chars = 60_000 if high[0] else 900 if high[1] else 5000
+        rows.append((i, i, 0, "a", words, chars, 900 if high[2] else 0, 10, 9 if high[3] else 0, 480 if high[4] else 0))
+        labels.append((i, int(not bad)))
+    measures = spark.createDataFrame(rows, "doc_id bigint, doc bigint, tag int, stratum string, n_words bigint, word_chars bigint, n_symbols bigint, n_lines bigint, n_dup_lines bigint, n_repeat_words bigint")
+    found = quality_rules.set_cutoffs(measures, spark.createDataFrame(labels, "doc_id bigint, quality int"))
+    kept = quality_rules.judge(measures, found).where("kept").select("doc_id").collect()
+    good = sum(r.doc_id % 4 > 0 for r in kept)
+    assert 30_000 * (1 - quality_rules.RISK) <= good < 30_000
+    assert len(kept) == good
+
+
 def test_binomial_chance_is_exact(spark):
     for good, wrong, risk in ((100, 0, 0.01), (5000, 3, 0.001), (200_000, 150, 0.001)):
         got = spark.createDataFrame([(good, wrong)], "good bigint, wrong bigint").select(quality_rules._chance_of_fewer(risk)).first()[0]

@@ -1,7 +1,9 @@
 import re
 
+import numpy as np
 import pytest
 
+from scanledger.llm.arrays import word_hashes
 from scanledger.llm.substring_dedup import remove_repeated_passages
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -45,5 +47,20 @@ def test_equals_brute_force(spark, width):
         assert all(a.end < b.start for a, b in zip(r.spans, r.spans[1:]))
 
 
+def test_rows_without_id_stay_apart(spark):
+    # Made-up texts whose 32-bit hashes clash now and then.
+    shared = " ".join(f"s{i}" for i in range(13))
+    rows = [(1, shared)] + [(None, f"{shared} {i}" if i % 2 else " ".join(f"{i}w{k}" for k in range(13))) for i in range(60_000)]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).groupBy("n_removed").count().collect()
+    assert sorted(map(tuple, got)) == [(0, 30_001), (13, 30_000)]
+
+
+def test_words_with_alternating_letters_differ():
+    # Two words of 1,024 letters that sums of powers can't tell apart.
+    bits = np.array([bin(i).count("1") % 2 for i in range(1024)], np.uint8)
+    hashes = word_hashes(np.concatenate([97 + bits, 98 - bits]), np.array([0, 1024]), np.array([1024, 2048]))
+    assert hashes[0] != hashes[1]
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
