@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanledger.operators import analytics, ledger, notes, quality, repair, stock, trace, validate
+from scanledger.operators import analytics, ledger, notes, quality, repair, sessions, stock, trace, trips, validate
 from scanledger.operators import reconcile as rec
-from scanledger.plans import components, outcomes, replay, requests
+from scanledger.plans import components, lateness, outcomes, replay, requests
 from scanledger.session import new_location
 from scanledger.sources import Tables
 from scanledger.sources import load
@@ -455,3 +455,27 @@ def units_out_by_day(spark: SparkSession, root: str) -> DataFrame:
 def note_dwell_time(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return stock.note_dwell_time(t.ledger, t.commands, run_replay(spark, root).outcomes)
+
+
+def late_upload_effects(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return lateness.late_upload_effects(spark, t.commands, *_scan_inputs(t))
+
+
+def return_curve(spark: SparkSession, root: str) -> DataFrame:
+    return trips.return_curve(Tables(spark, root).ledger)
+
+
+def return_rate_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return trips.return_rate_shifts(Tables(spark, root).ledger)
+
+
+def loading_peaks(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.loading_peaks(Tables(spark, root).ledger)
+
+
+def stream_loading_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Run the session stream over the ledger of ``root`` until caught up; return the sessions."""
+    out, ckpt = _stream_folders(spark, "stream_loading_sessions")
+    ls.stream_loading_sessions(ls.read_stream(spark, root, "ledger"), out, ckpt).awaitTermination()
+    return ls.current_loading_sessions(spark, out)

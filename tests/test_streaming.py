@@ -8,7 +8,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from scanledger import jobs
-from scanledger.operators import trace
+from scanledger.operators import sessions, trace
 from scanledger.operators import reconcile as rec
 from scanledger.sources import Tables
 from scanledger.streaming import command_streams as cs
@@ -40,8 +40,8 @@ def _release(folder, name, upto):
             os.rename(src, os.path.join(folder, f"{name}-{i:03d}.parquet"))
 
 
-def _run_twice(spark, root, name, start, parts=4):
-    folder = _landing(root, name, parts)
+def _run_twice(spark, root, name, start, parts=4, order="seq"):
+    folder = _landing(root, name, parts, order)
     work = tempfile.mkdtemp(prefix="stream-")
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
     _release(folder, name, parts // 2)
@@ -71,6 +71,12 @@ def test_daily_movements_stream_equals_batch(spark, small):
     _same(jobs.daily_movements(spark, small), ls.current_daily_movements(spark, out))
 
 
+def test_session_stream_equals_batch(spark, small):
+    # Rows arrive in no order of time, so that later ones join sessions.
+    out = _run_twice(spark, small, "ledger", ls.stream_loading_sessions, order="hash(seq)")
+    _same(sessions.loading_sessions(Tables(spark, small).ledger), ls.current_loading_sessions(spark, out))
+
+
 def test_ingest_stream_equals_batch(spark, odd):
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     out = _run_twice(spark, odd, "raw_commands", cs.stream_ingest_commands)
