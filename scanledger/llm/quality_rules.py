@@ -96,7 +96,8 @@ def set_cutoffs(measures: DataFrame, labels: DataFrame, risk: float = RISK, erro
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg((F.max("quality") > 0).alias("is_good"))
     tunes = F.pmod(F.xxhash64("doc_id"), F.lit(TUNING_PARTS)) == 0
     placed = measures.where(~_fails_basics()).join(known, "doc_id").select("stratum", "is_good", tunes.alias("tunes"), _values().alias("values"))
-    order = _tuned(placed.where("tunes"), risk)
+    # Stored, so that Spark knows how small it is and doesn't deal the holdout out by stratum.
+    order = materialize(_tuned(placed.where("tunes"), risk), "tuned_rules")
     # The first rule that would reject each good document of the holdout; 0: none.
     rejected_by = F.expr("array_position(transform(rules, r -> exists(values, v -> v.rule = r.rule AND v.value > r.cutoff)), true)")
     first = placed.where("is_good AND NOT tunes").join(order, "stratum").groupBy("stratum", rejected_by.alias("first")).count()
