@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanledger.operators import analytics, ledger, notes, quality, repair, sessions, stock, trace, trips, validate
+from scanledger.operators import analytics, ledger, notes, quality, repair, sessions, stock, suggest, trace, trips, validate
 from scanledger.operators import reconcile as rec
-from scanledger.plans import components, lateness, outcomes, replay, requests
+from scanledger.plans import components, lateness, mismatches, outcomes, replay, requests
 from scanledger.session import new_location
 from scanledger.sources import Tables
 from scanledger.sources import load
@@ -462,6 +462,16 @@ def late_upload_effects(spark: SparkSession, root: str) -> DataFrame:
     return lateness.late_upload_effects(spark, t.commands, *_scan_inputs(t))
 
 
+def explain_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return mismatches.explain_mismatches(run_replay(spark, root), t.ledger, t.note_lines, t.products, t.product_ext)
+
+
+def suggest_labels(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return suggest.suggest_labels(t.commands, *_scan_inputs(t))
+
+
 def return_curve(spark: SparkSession, root: str) -> DataFrame:
     return trips.return_curve(Tables(spark, root).ledger)
 
