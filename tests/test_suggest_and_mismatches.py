@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from scanledger import jobs
-from scanledger.operators.suggest import SUGGEST_LABELS_SQL, close_labels
+from scanledger.operators import suggest
+from scanledger.operators.suggest import SUGGEST_LABELS_SQL, close_labels, likely_scans
 from scanledger.plans.mismatches import explain_mismatches
 from scanledger.plans.replay import replay_commands
 from scanledger.sources.tables import SCHEMAS
@@ -42,6 +43,24 @@ def test_close_labels_equal_brute_force(spark):
     assert len(rows) == len(want) and set(rows) == want
 
 
+def test_close_labels_meet_on_keys_only_where_many_ask(spark, monkeypatch):
+    # Made-up labels in one family; with a limit of 3 comparisons the larger group takes the keys.
+    texts = [f"10{i:03d}" for i in range(40)]
+    unknown = spark.createDataFrame([(t, "a" if i % 8 else "b") for i, t in enumerate(texts[:24])], "label string, family string")
+    known = spark.createDataFrame([(t, f) for t in texts for f in "ab"], "label string, family string")
+    compared = sorted(close_labels(unknown, known).collect())
+    monkeypatch.setattr(suggest, "MOST_COMPARED", 3)
+    assert compared and sorted(close_labels(unknown, known).collect()) == compared
+
+
+def test_only_labels_of_the_notes_products_are_tried(spark):
+    # Made-up labels, all alike: the note lists one product of the two.
+    unknown = spark.createDataFrame([(1, "n", "1005x", "a")], "seq bigint, note_id string, label string, family string")
+    master = spark.createDataFrame([(f"1005{i}", "a", "p" if i == 3 else "q") for i in range(9)], "label string, family string, product_id string")
+    lines = spark.createDataFrame([("n", "p"), ("n", "p"), ("other", "q")], "note_id string, product_id string")
+    assert [r.label for r in likely_scans(unknown, master, lines).collect()] == ["10053"]
+
+
 class Explained(Model):
     """The sequential model, noting what was off at each refused confirmation."""
 
