@@ -3,7 +3,7 @@ import random
 import pytest
 
 from scanledger.operators import running
-from scanledger.operators.running import running_aggregate
+from scanledger.operators.running import blocks_needed, running_aggregate
 
 
 def _rows(seed):
@@ -60,3 +60,11 @@ def test_block_totals_are_split_when_there_are_many(spark, monkeypatch):
     df = spark.createDataFrame([(str(k), i, v) for k, i, v in rows], "k string, seq long, v long")
     got = {r["seq"]: r["r"] for r in running_aggregate(df, "seq", "v", "r", keys=["k"]).collect()}
     assert got == {i: sum(v2 for k2, j, v2 in rows if k2 == k and j <= i) for k, i, _ in rows}
+
+
+def test_only_a_key_larger_than_a_block_needs_several(spark, monkeypatch):
+    rows = spark.createDataFrame([("hot" if i % 2 else f"k{i}", i) for i in range(40)], "key string, seq bigint")
+    assert blocks_needed(rows, 4, ["key"]) == 1
+    monkeypatch.setattr(running, "ROWS_PER_BLOCK", 10)
+    assert blocks_needed(rows, 4, ["key"]) == 4
+    assert blocks_needed(rows.filter("key <> 'hot'"), 4, ["key"]) == 1
