@@ -34,6 +34,20 @@ def test_append_then_delete_restores_ledger(spark, request, which):
     assert undone.exceptAll(t.ledger).count() == 0 and t.ledger.exceptAll(undone).count() == 0
 
 
+def test_merge_leaves_the_ledger_rows_where_they_are(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(led, "MOST_SENT", 5)
+    base = Tables(spark, small).ledger
+    for removed, sent in ((5, True), (6, False)):
+        led.removals(base.orderBy("seq").limit(removed)).write.parquet(f"{tmp_path}/{removed}")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        try:
+            merged = led.merge_ledger_changes(base, spark.read.parquet(f"{tmp_path}/{removed}"))
+            plan = merged._jdf.queryExecution().executedPlan().toString()
+            assert ("BroadcastHashJoin" in plan) == sent and merged.count() == base.count() - removed
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_ledger_store_applies_each_batch_once_and_compacts(spark, small):
     import collections
     import tempfile
