@@ -15,6 +15,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from scanledger import jobs
+from scanledger.plans import replay
 from scanledger.sources.tables import SCHEMAS
 from tests.oracle import _norm, spark_rows
 from tests.sequential_model import Model
@@ -103,6 +104,24 @@ def test_replay_matches_model_on_a_single_world(spark, seed, blocks):
     assert_replay_matches_model(spark, world(seed), blocks)
 
 
+def test_only_lines_that_may_fill_up_are_counted_again(spark, monkeypatch):
+    """Line 1 has room for both of its scans, line 2 for one only."""
+    walks, walk = [], replay._line_walk
+    monkeypatch.setattr(replay, "_line_walk", lambda *args: walks.append(walk(*args)) or walks[-1])
+    t = {name: [] for name in SCHEMAS}
+    for i, quantity in (1, 10), (2, 1):
+        t["products"].append(dict(product_id=f"P{i}", ext_id=f"E{i}"))
+        t["product_ext"].append(dict(ext_id=f"E{i}", description=f"Name {i}"))
+        t["note_lines"].append(dict(line_id=f"NA-{i}", note_id="NA", product_id=f"P{i}", quantity=decimal.Decimal(quantity),
+                                    note_no="NO-NA", customer_name="C", line_pos=i))
+        for k in 1, 2:
+            t["label_master"].append(dict(label=f"L{i}{k}", family="COCINA", product_id=f"P{i}", product_name="COCINA X",
+                                          final_control=True, candidate_pos=1))
+            t["commands"].append(dict(seq=i * 10 + k, ts=T0, op="scan", is_dispatch=True, note_id="NA", note_no="", label=f"L{i}{k}", family="COCINA"))
+    assert_replay_matches_model(spark, t, None)
+    assert walks and all({r.seq for r in w.collect()} == {21, 22} for w in walks)
+
+
 @settings(max_examples=2, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.integers(min_value=300, max_value=2**31))
 def test_replay_matches_model_for_any_worlds(spark, seed):
