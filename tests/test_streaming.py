@@ -141,6 +141,21 @@ def test_command_stream_ignores_redelivery_in_later_batch(spark, small):
     assert collections.Counter(spark_rows(stream.ledger())) == ledger_before
 
 
+def test_command_stream_runs_a_batch_once(spark, small):
+    t = Tables(spark, small)
+    runs = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(seq):
+        runs.add(1)
+        return seq
+
+    commands = spark.createDataFrame(t.commands.dropDuplicates(["seq"]).limit(20).collect(), t.commands.schema)
+    stream = cs.CommandStream(spark, os.path.join(tempfile.mkdtemp(prefix="once-"), "out"), t.ledger, t.label_master, t.note_lines, t.products, t.product_ext)
+    stream.apply(commands.withColumn("seq", counted.asNondeterministic()("seq")), 0)
+    assert (runs.value, stream.outcomes().count()) == (20, 20)
+
+
 def test_streams_read_tables_of_part_files(spark, small):
     root = tempfile.mkdtemp(prefix="folder-table-")
     Tables(spark, small).ledger.repartition(3).write.parquet(f"{root}/ledger.parquet")
