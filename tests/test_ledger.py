@@ -48,6 +48,15 @@ def test_merge_leaves_the_ledger_rows_where_they_are(spark, small, tmp_path, mon
             spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_rows_for_a_join_keep_all_matches_and_few_others(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id").cast("string")).alias("label"), "id")
+    keys = rows.filter("id % 10 = 0").select("label").unionByName(rows.filter("id = 10").select("label"))
+    found = [r["id"] for r in led.likely_among(rows, keys, "label").collect()]
+    assert len(found) == len(set(found)) and set(range(0, 20_000, 10)) <= set(found)
+    assert len(found) - 2_000 < 18_000 / 5
+    assert led.likely_among(rows, keys.limit(0), "label").isEmpty()
+
+
 def test_ledger_store_applies_each_batch_once_and_compacts(spark, small):
     import collections
     import tempfile
