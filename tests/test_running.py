@@ -68,3 +68,12 @@ def test_only_a_key_larger_than_a_block_needs_several(spark, monkeypatch):
     monkeypatch.setattr(running, "ROWS_PER_BLOCK", 10)
     assert blocks_needed(rows, 4, ["key"]) == 4
     assert blocks_needed(rows.filter("key <> 'hot'"), 4, ["key"]) == 1
+
+
+def test_keys_are_counted_by_groups(spark, monkeypatch):
+    """So what moves for the count does not grow with the number of keys."""
+    rows = spark.createDataFrame([(f"k{i}",) for i in range(40)], "key string")
+    monkeypatch.setattr(running, "ROWS_PER_BLOCK", 10)
+    assert blocks_needed(rows, 4, ["key"]) == 1
+    monkeypatch.setattr(running, "KEY_GROUPS", 1)
+    assert blocks_needed(rows, 4, ["key"]) == 4
