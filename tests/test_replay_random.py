@@ -122,6 +122,23 @@ def test_only_lines_that_may_fill_up_are_counted_again(spark, monkeypatch):
     assert walks and all({r.seq for r in w.collect()} == {21, 22} for w in walks)
 
 
+def test_only_commands_on_purged_notes_are_put_in_order_for_purges(spark, monkeypatch):
+    """Only note NA is purged, so the scan on NB needs no search for a purge after it."""
+    ordered, running = [], replay.running_in_blocks
+
+    def spy(df, blocks, order, value, *args, **kwargs):
+        if value == "_purge":
+            ordered.extend(r.seq for r in df.collect())
+        return running(df, blocks, order, value, *args, **kwargs)
+
+    monkeypatch.setattr(replay, "running_in_blocks", spy)
+    t = {name: [] for name in SCHEMAS}
+    for seq, op, note in (1, "scan", "NA"), (2, "scan", "NB"), (3, "purge", "NA"), (4, "confirm", "NB"):
+        t["commands"].append(dict(seq=seq, ts=T0, op=op, is_dispatch=True, note_id=note, note_no="", label=f"L{seq}", family="COCINA"))
+    assert_replay_matches_model(spark, t, None)
+    assert sorted(ordered) == [1, 3]
+
+
 @settings(max_examples=2, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.integers(min_value=300, max_value=2**31))
 def test_replay_matches_model_for_any_worlds(spark, seed):
