@@ -139,6 +139,21 @@ def test_only_commands_on_purged_notes_are_put_in_order_for_purges(spark, monkey
     assert sorted(ordered) == [1, 3]
 
 
+def test_answers_are_not_joined_with_their_commands_again(spark, monkeypatch):
+    """Totals are joined by note; a join by seq would move all commands once more."""
+    plans, batch = [], replay.replay_batch
+
+    def spy(*args):
+        out = batch(*args)
+        plans.append(out[0]._jdf.queryExecution().optimizedPlan().toString())
+        return out
+
+    monkeypatch.setattr(replay, "replay_batch", spy)
+    assert_replay_matches_model(spark, world(5), None)
+    joins = [line for line in plans[0].splitlines() if "Join " in line]
+    assert joins and not any("seq#" in line for line in joins)
+
+
 @settings(max_examples=2, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.integers(min_value=300, max_value=2**31))
 def test_replay_matches_model_for_any_worlds(spark, seed):
